@@ -29,14 +29,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster this must be set to storage every executor can reach.  Only a local-mode
     session without the setting gets a fresh folder of its own.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if value:
-        return value
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write working tables")
-    value = tempfile.mkdtemp(prefix="creditlens-")
-    spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
+    sc = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not value:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write working tables")
+        value = tempfile.mkdtemp(prefix="creditlens-")
+        spark.conf.set(CHECKPOINT_CONF, value)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value
 
 
