@@ -33,11 +33,12 @@ def discovered_schema(responses: DataFrame) -> list[R.EntityColumn]:
 
     Only schema-sized metadata (column names, paths and types) reaches the driver.
     """
-    collisions = R.detect_column_collisions(responses).limit(20).collect()
+    obs = R.reply_leaves(responses)
+    collisions = R.detect_column_collisions(responses, obs).limit(20).collect()
     if collisions:
         named = ", ".join(f"{c['name_a']!r} / {c['name_b']!r} -> {c['column_name']!r}" for c in collisions)
         raise ColumnCollisionError(f"entity paths collide in flat columns: {named}")
-    return R.discovered_columns(R.schema_paths(responses).collect())
+    return R.discovered_columns(R.schema_paths(responses, obs).collect())
 
 
 def run_summary(rows: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ def leaf_observations(objects: DataFrame) -> DataFrame:
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    return out
+    return out.checkpoint(eager=True)
 
 
 def column_name_of(path: Column) -> Column:
@@ -214,23 +214,28 @@ def discover_entity_schema(responses: DataFrame) -> DataFrame:
     return agg.select("column_name", _type_of_kinds(F.col("_kinds")).alias("spark_type"), "n_values")
 
 
-def leaf_paths(responses: DataFrame) -> DataFrame:
+def reply_leaves(responses: DataFrame) -> DataFrame:
+    """Leaf observations of all object entities of distinct replies (small, checkpointed)."""
+    return leaf_observations(entity_objects(distinct_responses(responses)))
+
+
+def leaf_paths(responses: DataFrame, obs: DataFrame | None = None) -> DataFrame:
     """Distinct leaf paths of all object entities: (path, dotted_name, column_name)."""
-    obs = leaf_observations(entity_objects(distinct_responses(responses)))
+    obs = reply_leaves(responses) if obs is None else obs
     paths = obs.select("path").distinct()
     return paths.select("path", F.array_join("path", ".").alias("dotted_name"), column_name_of(F.col("path")).alias("column_name"))
 
 
-def sanitize_columns(responses: DataFrame) -> DataFrame:
+def sanitize_columns(responses: DataFrame, obs: DataFrame | None = None) -> DataFrame:
     """Each dotted leaf name and its flat column name ('.' -> '_', nothing else changes)."""
-    return leaf_paths(responses).select("dotted_name", "column_name").distinct()
+    return leaf_paths(responses, obs).select("dotted_name", "column_name").distinct()
 
 
-def detect_column_collisions(responses: DataFrame) -> DataFrame:
+def detect_column_collisions(responses: DataFrame, obs: DataFrame | None = None) -> DataFrame:
     """Leaf names that would share a flat column (compared case-insensitively), and leaves
     that would land on ``response_json``.  Metadata names are not collisions: they are
     overwritten.  The input is the distinct-name set, whose size follows the schema."""
-    names = sanitize_columns(responses).withColumn("_lc", F.lower("column_name"))
+    names = sanitize_columns(responses, obs).withColumn("_lc", F.lower("column_name"))
     names = names.where(~F.col("_lc").isin(*[m.lower() for m in METADATA_COLUMNS]))
     a, b = names.alias("a"), names.alias("b")
     pairs = (a.join(b, (F.col("a._lc") == F.col("b._lc")) & (F.col("a.dotted_name") < F.col("b.dotted_name")))
@@ -281,9 +286,9 @@ def responses_to_rows(responses: DataFrame, columns: Sequence[EntityColumn] = HI
     return x.select(*cols)
 
 
-def schema_paths(responses: DataFrame) -> DataFrame:
+def schema_paths(responses: DataFrame, obs: DataFrame | None = None) -> DataFrame:
     """Discovered schema with the JSON path of each column, for building ``EntityColumn``s."""
-    obs = leaf_observations(entity_objects(distinct_responses(responses)))
+    obs = reply_leaves(responses) if obs is None else obs
     obs = obs.withColumn("column_name", column_name_of(F.col("path")))
     excluded = list(METADATA_COLUMNS) + [RESPONSE_JSON]
     agg = (obs.where(~F.col("column_name").isin(*excluded))
