@@ -34,18 +34,25 @@ END = "service_period_end_ms"
 ORDER_DECIMALS = 6
 
 
-def first_deliveries(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def first_deliveries(events: DataFrame, columns: Sequence[str] | None = None, *,
+                     copies_col: str | None = None) -> DataFrame:
     """One row per ``event_id``: the copy with the earliest ``received_at``.
 
-    Only ``columns`` (plus the key and ``received_at``) travel through the shuffle.
-    Copies with equal ``received_at`` are identical, so ties are harmless.
+    Only ``columns`` (plus the key and ``received_at``) travel through the one shuffle on
+    ``event_id``.  Copies with equal ``received_at`` are identical, so ties are harmless.
+    The number of copies is counted over the whole partition in the same window and kept in
+    the filter; besides giving ``copies_col`` this keeps Spark from adding a map-side pre-sort
+    (a partial window group limit) that would sort every event once more to save almost
+    nothing, since copies are rare.
     """
     keep = ["event_id", "received_at"] + [c for c in (columns or events.columns) if c not in ("event_id", "received_at")]
-    w = Window.partitionBy("event_id").orderBy(F.col("received_at").asc())
-    return (events.select(*keep)
-            .withColumn("_delivery", F.row_number().over(w))
-            .where(F.col("_delivery") == 1)
-            .drop("_delivery"))
+    ordered = Window.partitionBy("event_id").orderBy(F.col("received_at").asc())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = (events.select(*keep)
+           .withColumns({"_delivery": F.row_number().over(ordered), "_copies": F.count(F.lit(1)).over(whole)})
+           .where((F.col("_delivery") == 1) & (F.col("_copies") > 0))
+           .drop("_delivery"))
+    return out.withColumnRenamed("_copies", copies_col) if copies_col else out.drop("_copies")
 
 
 def with_period(df: DataFrame, ts_col: str = "ts") -> DataFrame:
