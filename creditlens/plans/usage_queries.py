@@ -445,3 +445,19 @@ SELECT (d - DATE '1970-01-01') * CAST(86400000 AS BIGINT) AS service_period_star
   d AS period_start_date, coalesce(per.event_count, 0) AS event_count
 FROM cal LEFT JOIN per ON per.service_period_start_ms = (d - DATE '1970-01-01') * CAST(86400000 AS BIGINT)
 """
+
+USAGE_BY_FEATURE_SQL = f"""
+WITH {FIRST_DELIVERIES_SQL},
+parsed AS (
+  SELECT service_period_start_ms, amount,
+    CASE WHEN json_valid(detail) AND json_type(detail) = 'OBJECT' AND json_type(detail, '$.feature') = 'VARCHAR'
+         THEN json_extract_string(detail, '$.feature') END AS feature,
+    CASE WHEN json_valid(detail) AND json_type(detail) = 'OBJECT' THEN
+      CASE WHEN json_type(detail, '$.tokens') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(detail, '$.tokens') AS BIGINT)
+           WHEN json_type(detail, '$.tokens') = 'VARCHAR' AND regexp_full_match(json_extract_string(detail, '$.tokens'), '[0-9]+')
+           THEN TRY_CAST(json_extract_string(detail, '$.tokens') AS BIGINT) END END AS tokens
+  FROM first_delivery
+)
+SELECT service_period_start_ms, feature, sum(amount) AS total_usage, count(*) AS event_count, sum(tokens) AS total_tokens
+FROM parsed GROUP BY ALL
+"""

@@ -166,3 +166,72 @@ def _type(ks):
         if ks <= allowed:
             return f"array<{inner}>"
     return "string"
+
+
+def test_with_run_metadata(spark, case):
+    d, resp = case
+    got = {r["response_id"]: (r["ingested_at"], r["rows_stamped"]) for r in RQ.with_run_metadata(spark, d).collect()}
+    exp = {r["response_id"]: (O.iso(r["ingested_at"]), max(1, len(O.lookup(r["payload"])[1]))) for r in resp}
+    assert got == exp
+
+
+def test_sanitize_columns(spark, case):
+    d, resp = case
+    got = {(r["dotted_name"], r["column_name"]) for r in RQ.sanitize_columns(spark, d).collect()}
+    exp = set()
+    for r in resp:
+        for _, rec in O.lookup(r["payload"])[1]:
+            if isinstance(rec, dict):
+                for path, _ in O.leaves(rec):
+                    dotted = ".".join(path)
+                    exp.add((dotted, dotted.replace(".", "_")))
+    assert got == exp
+
+
+def test_validate_responses(spark, case):
+    from creditlens.plans import ingest_queries as IQ
+    from creditlens.sources import tables as TT
+    import os
+    d, resp = case
+    raw = TT.usage_responses(spark, d).groupBy("response_id").count().collect()
+    copies = {r["response_id"]: r["count"] for r in raw}
+    known = {r["space_id"] for r in TT.spaces(spark, d).select("space_id").collect()}
+    got = {r["response_id"]: tuple(r)[1:] for r in IQ.validate_responses(spark, d).collect()}
+    import datetime as dt
+    for r in resp:
+        rule, recs = O.lookup(r["payload"])
+        s, e = r["service_period_start_ms"], r["service_period_end_ms"]
+        sd = dt.datetime.fromtimestamp(s / 1000, dt.timezone.utc)
+        nxt = dt.datetime(sd.year + (sd.month == 12), sd.month % 12 + 1, 22, tzinfo=dt.timezone.utc)
+        period_ok = s % 86400000 == 0 and sd.day == 22 and e == int(nxt.timestamp() * 1000)
+        inst = r["ingested_at"].replace(tzinfo=dt.timezone.utc)
+        ms = round(inst.timestamp() * 1000)
+        exp = (copies[r["response_id"]], rule != "invalid_json", rule, len(recs), period_ok, s <= ms < e, r["space_id"] in known)
+        assert got[r["response_id"]] == exp, r["response_id"]
+    assert len(got) == len(resp)
+
+
+def test_reconcile_reported_usage(spark, case):
+    from creditlens.plans import ingest_queries as IQ
+    from creditlens.plans import usage_queries as UQ
+    d, resp = case
+    totals = {}
+    for t in UQ.usage_by_entity(spark, d).collect():
+        k = (t["space_id"], t["service_period_start_ms"], t["entity_id"])
+        totals[k] = totals.get(k, 0.0) + t["total_usage"]
+    got = {(r["response_id"], r["entity_index"]): r for r in IQ.reconcile_reported_usage(spark, d).collect()}
+    n = 0
+    for r in resp:
+        for i, (_, rec) in enumerate(O.lookup(r["payload"])[1]):
+            if not (isinstance(rec, dict) and isinstance(rec.get("id"), str)):
+                continue
+            n += 1
+            g = got[(r["response_id"], i)]
+            usage = rec.get("usage")
+            c = usage.get("credits") if isinstance(usage, dict) else None
+            rep = float(c) if isinstance(c, (int, float)) and not isinstance(c, bool) else None
+            comp = totals.get((r["space_id"], r["service_period_start_ms"], rec["id"]))
+            assert g["entity_id"] == rec["id"]
+            assert (g["reported_credits"] is None) == (rep is None) and (rep is None or abs(g["reported_credits"] - rep) < 1e-9)
+            assert (g["computed_usage"] is None) == (comp is None) and (comp is None or abs(g["computed_usage"] - comp) < 1e-6)
+    assert n == len(got)
