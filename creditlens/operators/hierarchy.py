@@ -28,17 +28,22 @@ def entity_depths(entities: DataFrame) -> DataFrame:
     spark = entities.sparkSession
     checkpoint_dir(spark)
     ids = entities.select(F.col("entity_id").alias("_pid"))
-    nodes = (entities.select("entity_id", "space_id", "parent_id")
-             .join(ids, F.col("parent_id") == F.col("_pid"), "left")
-             .select("entity_id", "space_id", F.col("_pid").alias("parent")))
-    nodes = nodes.checkpoint()
+    base = entities.select("entity_id", "space_id", "parent_id")
+    # Top-level rows (null parent) skip the join, so they do not all hash to one reducer.
+    with_parent = (base.where(F.col("parent_id").isNotNull())
+                   .join(ids, F.col("parent_id") == F.col("_pid"), "left")
+                   .select("entity_id", "space_id", F.col("_pid").alias("parent")))
+    top = base.where(F.col("parent_id").isNull()).select("entity_id", "space_id", F.lit(None).cast("string").alias("parent"))
+    nodes = with_parent.unionByName(top).checkpoint()
     cur = nodes.select("entity_id", F.col("parent").alias("anc"),
                        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"))
     while not cur.where(F.col("anc").isNotNull()).isEmpty():
+        done = cur.where(F.col("anc").isNull())
         b = cur.select(F.col("entity_id").alias("_b_id"), F.col("anc").alias("_b_anc"), F.col("dist").alias("_b_dist"))
-        j = cur.join(b, F.col("anc") == F.col("_b_id"), "left")
-        cur = j.select("entity_id", F.col("_b_anc").alias("anc"),
-                       (F.col("dist") + F.coalesce(F.col("_b_dist"), F.lit(0))).alias("dist")).checkpoint()
+        j = cur.where(F.col("anc").isNotNull()).join(b, F.col("anc") == F.col("_b_id"), "left")
+        step = j.select("entity_id", F.col("_b_anc").alias("anc"),
+                        (F.col("dist") + F.coalesce(F.col("_b_dist"), F.lit(0))).alias("dist"))
+        cur = step.unionByName(done).checkpoint()
     return nodes.join(cur.select("entity_id", F.col("dist").cast("int").alias("depth")), "entity_id")
 
 
