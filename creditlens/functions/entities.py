@@ -127,14 +127,23 @@ def number_text(d: Column) -> Column:
     return F.when(d.isNull(), F.lit(None)).when(s.contains("E"), plain).otherwise(s)
 
 
+def _is_integer_kind(k: Column) -> Column:
+    """JSON integers: the integer kinds, or a decimal of scale 0 (integers beyond 64 bits)."""
+    return k.isin(*INTEGER_KINDS) | (k.startswith("DECIMAL(") & k.endswith(",0)"))
+
+
+def _is_number_kind(k: Column) -> Column:
+    return k.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL(")
+
+
 def value_text(v: Column) -> Column:
     """A leaf value as text: strings as they are, integers in decimal, other numbers by
     ``number_text``, booleans 'true'/'false', arrays as compact JSON; NULL for JSON null and objects."""
     k = kind(v)
     return (F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
             .when(k.isin(*INTEGER_KINDS), F.try_variant_get(v, "$", "bigint").cast("string"))
-            .when(k.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
-            .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), number_text(F.try_variant_get(v, "$", "double")))
+            .when(_is_integer_kind(k), F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
+            .when(_is_number_kind(k), number_text(F.try_variant_get(v, "$", "double")))
             .when(k == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("true")).otherwise(F.lit("false")))
             .when(k.startswith("ARRAY"), F.to_json(v)))
 
@@ -160,24 +169,30 @@ def typed_value(v: Column, spark_type: str) -> Column:
     """Read a leaf as a column of ``spark_type``; a value of another JSON type gives NULL.
 
     'string' columns take only JSON strings, 'text' takes any non-object value as text;
-    'double' takes any JSON number;
-    'bigint' only integers; array types only arrays whose elements all have that kind.
+    'double' takes any JSON number; 'bigint' only integers; array types only arrays whose
+    elements all have that kind.  Types are told apart by plain comparisons on the value's
+    kind, so the check stays cheap for every leaf of every entity.
     """
-    lk = leaf_kind(v)
+    k = kind(v)
     if spark_type == "text":
         return value_text(v)
     if spark_type == "string":
-        return F.when(lk == "str", F.try_variant_get(v, "$", "string"))
+        return F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
     if spark_type == "bigint":
-        return F.when(lk == "int", F.try_variant_get(v, "$", "bigint"))
+        return F.when(_is_integer_kind(k), F.try_variant_get(v, "$", "bigint"))
     if spark_type == "double":
-        return F.when(lk.isin("int", "frac"), F.try_variant_get(v, "$", "double"))
+        return F.when(_is_number_kind(k), F.try_variant_get(v, "$", "double"))
     if spark_type == "boolean":
-        return F.when(lk == "bool", F.try_variant_get(v, "$", "boolean"))
+        return F.when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
     if spark_type.startswith("array<"):
         inner = spark_type[len("array<"):-1]
-        ok = {"string": ("arr:str",), "bigint": ("arr:int",), "double": ("arr:int", "arr:frac"),
-              "boolean": ("arr:bool",)}[inner]
-        return (F.when(lk.isin(*ok), F.try_variant_get(v, "$", spark_type))
-                .when(lk == "arr:empty", F.try_variant_get(v, "$", spark_type)))
+        fits = {
+            "string": k.isin("ARRAY<STRING>", "ARRAY<VOID>"),
+            "boolean": k.isin("ARRAY<BOOLEAN>", "ARRAY<VOID>"),
+            "bigint": k.isin("ARRAY<VOID>", *[f"ARRAY<{x}>" for x in INTEGER_KINDS])
+            | (k.startswith("ARRAY<DECIMAL(") & k.endswith(",0)>")),
+            "double": k.isin("ARRAY<VOID>", "ARRAY<DOUBLE>", "ARRAY<FLOAT>", *[f"ARRAY<{x}>" for x in INTEGER_KINDS])
+            | k.startswith("ARRAY<DECIMAL("),
+        }[inner]
+        return F.when(fits, F.try_variant_get(v, "$", spark_type))
     raise ValueError(f"unsupported entity column type {spark_type!r}")
