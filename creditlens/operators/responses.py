@@ -257,6 +257,35 @@ def flatten_entities(responses: DataFrame, columns: Sequence[EntityColumn]) -> D
     return x.where(F.col("value").isNotNull())
 
 
+def sanitize_column_names(df: DataFrame) -> DataFrame:
+    """Rename columns so each '.' becomes '_' (nothing else changes), refusing names that would
+    then collide, compared case-insensitively, instead of silently overwriting one of them."""
+    new = [c.replace(".", "_") for c in df.columns]
+    seen: dict[str, str] = {}
+    for old, name in zip(df.columns, new):
+        other = seen.setdefault(name.lower(), old)
+        if other != old:
+            raise ValueError(f"columns {other!r} and {old!r} would both become {name!r}")
+    return df.toDF(*new)
+
+
+def stamp_run_metadata(rows: DataFrame, *, space_id: str | None = None, ingested_at=None) -> DataFrame:
+    """Overwrite the run metadata of flat rows and put the metadata columns first.
+
+    ``space_id`` and ``ingested_at`` (a ``datetime``, written as UTC text) replace the row
+    values when given; otherwise the rows keep theirs.  Entity members of the same names are
+    overwritten, never kept beside the metadata.
+    """
+    out = rows
+    if space_id is not None:
+        out = out.withColumn("space_id", F.lit(space_id))
+    if ingested_at is not None:
+        out = out.withColumn("ingested_at", iso_utc_text(F.lit(ingested_at).cast("timestamp")))
+    rest = sorted(c for c in out.columns if c not in METADATA_COLUMNS and c != RESPONSE_JSON)
+    tail = [RESPONSE_JSON] if RESPONSE_JSON in out.columns else []
+    return out.select(*[c for c in METADATA_COLUMNS if c in out.columns], *rest, *tail)
+
+
 def discovered_columns(schema_rows) -> list[EntityColumn]:
     """EntityColumns from (path, column_name, spark_type) rows of a discovered schema."""
     out = []

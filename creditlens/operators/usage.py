@@ -99,6 +99,26 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], value_col: str, ke
     return out.withColumn(index_col, (F.col("_rn") + F.lit(base - 1)).cast("long")).drop("_rn")
 
 
+def filter_scope(usage: DataFrame, *, space_id: str | None = None, as_of=None,
+                 entity_table: str | None = "workflow") -> DataFrame:
+    """Usage rows of one request scope: a space (None: all), the billing period of ``as_of``
+    (a ``datetime``; None: all periods) and an entity table compared exactly (None: all).
+
+    Bounds are literal comparisons on the raw ``ts`` column, so they reach the Parquet scan.
+    """
+    from creditlens.functions.periods import period_of_instant
+
+    cond = F.lit(True)
+    if as_of is not None:
+        start, end = period_of_instant(as_of)
+        cond = cond & (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
+    if entity_table is not None:
+        cond = cond & (F.col("entity_table") == F.lit(entity_table))
+    if space_id is not None:
+        cond = cond & (F.col("space_id") == F.lit(space_id))
+    return usage.where(cond)
+
+
 # ---------------------------------------------------------------------------------------------
 # Entity totals and rankings
 

@@ -15,7 +15,6 @@ from creditlens.functions.periods import (
     date_to_ms,
     ms_to_utc_date,
     period_bounds_ms,
-    period_of_instant,
     period_start_date,
     utc_date,
 )
@@ -73,12 +72,8 @@ def filter_scope(spark: SparkSession, data_dir: str, *, as_of: datetime = SCOPE_
     The bounds are literals, so the ``ts`` range and the table equality are pushed into the scan.
     """
     configure(spark)
-    start, end = period_of_instant(as_of)
-    ev = T.usage_events(spark, data_dir)
-    cond = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)) & (F.col("entity_table") == F.lit(entity_table))
-    if space_id is not None:
-        cond = cond & (F.col("space_id") == F.lit(space_id))
-    return ev.where(cond).select("event_id", "space_id", "entity_id", "user_id", "ts", "received_at", "amount")
+    scoped = U.filter_scope(T.usage_events(spark, data_dir), space_id=space_id, as_of=as_of, entity_table=entity_table)
+    return scoped.select("event_id", "space_id", "entity_id", "user_id", "ts", "received_at", "amount")
 
 
 def usage_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,20 @@ def test_collisions_stop_early(spark, entities):
 def test_collision_report_names_both_paths(spark):
     got = [tuple(r) for r in R.detect_column_collisions(_replies(spark, '[{"a":{"b":1},"a_b":2}]')).collect()]
     assert got == [("a.b", "a_b", "a_b")]
+
+
+def test_sanitize_column_names_refuses_collisions(spark):
+    df = spark.createDataFrame([(1, 2)], "`a.b` int, `c d` int")
+    assert R.sanitize_column_names(df).columns == ["a_b", "c d"]
+    with pytest.raises(ValueError):
+        R.sanitize_column_names(spark.createDataFrame([(1, 2)], "`a.b` int, A_b int"))
+
+
+def test_stamp_run_metadata_overwrites_and_orders(spark):
+    import datetime as dt
+    df, _ = _normalise(spark, '[{"b":1,"a":"x"}]')
+    out = R.stamp_run_metadata(df.select("b", "a", *META, "response_json"), space_id="s2",
+                               ingested_at=dt.datetime(2024, 3, 5, 8, 0, tzinfo=dt.timezone.utc))
+    row = out.first()
+    assert out.columns == META + ["a", "b", "response_json"]
+    assert row["space_id"] == "s2" and row["ingested_at"] == "2024-03-05T08:00:00+00:00"
