@@ -41,6 +41,11 @@ def discovered_schema(responses: DataFrame) -> list[R.EntityColumn]:
     return R.discovered_columns(R.schema_paths(responses, obs).collect())
 
 
+def _target(path: str | None) -> str | None:
+    """A sink target, or None when it is missing or blank."""
+    return path.strip() if path and path.strip() else None
+
+
 def run_summary(rows: DataFrame) -> DataFrame:
     """Rows produced per run (instant text, space and period); a fallback row counts as one."""
     return rows.groupBy("ingested_at", "space_id", START, END).agg(F.count(F.lit(1)).alias("row_count"))
@@ -54,13 +59,14 @@ def run_ingest(responses: DataFrame, targets: IngestTargets, *, columns: list[R.
     The rows are computed once and persisted, so every sink (and the returned summary) sees
     exactly the same rows with the same run metadata.
     """
+    csv_path, table_path, raw_path = (_target(t) for t in (targets.csv_path, targets.table_path, targets.raw_path))
     replies = R.distinct_responses(responses)
     cols = columns if columns is not None else discovered_schema(replies)
     rows = R.responses_to_rows(replies, cols, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
-    if targets.csv_path:
-        sinks.export_csv(rows, targets.csv_path)
-    if targets.table_path:
-        sinks.append_table(rows, targets.table_path, fmt=targets.table_format)
-    if targets.raw_path:
-        sinks.archive_raw(replies, targets.raw_path)
+    if csv_path:
+        sinks.export_csv(rows, csv_path)
+    if table_path:
+        sinks.append_table(rows, table_path, fmt=targets.table_format)
+    if raw_path:
+        sinks.archive_raw(replies, raw_path)
     return run_summary(rows)
