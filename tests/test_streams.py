@@ -89,3 +89,20 @@ def test_reply_ingest_restart_adds_nothing(spark, scratch, sf001):
     want = R.responses_to_rows(replies)
     assert got.count() == want.count()
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_top_lists_follow_usage_across_batches(spark, scratch, odd_dir):
+    events = T.usage_events(spark, odd_dir)
+    stage, landing = os.path.join(scratch, "stage"), os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _land(events, stage, 3, "received_at")
+    target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    names = sorted(os.listdir(stage))
+    _move_in(stage, landing, names[:1])
+    _run(US.start_top_entities_stream, spark, landing, target, ckpt)
+    _move_in(stage, landing, names[1:])
+    _run(US.start_top_entities_stream, spark, landing, target, ckpt)
+    got = US.read_top_lists(spark, target).select("space_id", "service_period_start_ms", "entity_index", "entity_id")
+    want = U.top_workflow_entities(events).select("space_id", "service_period_start_ms", "entity_index", "entity_id")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
