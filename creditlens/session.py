@@ -23,6 +23,39 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Target bytes of one shuffle partition; with ~2-4 GB of execution memory per task this
+# keeps sort and aggregation buffers in memory or spilling rarely.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def cluster_settings(input_bytes: int, *, cores: int) -> dict[str, str]:
+    """Settings for a batch run over ``input_bytes`` of Parquet on ``cores`` executor cores.
+
+    * Shuffle partitions are sized so that one partition of the widest shuffle (the
+      first-delivery dedup, about the pruned input size) is ~256 MB, at least two per core and
+      at most ``MAX_SHUFFLE_PARTITIONS`` (past that the mapper x reducer block count, not the
+      partition size, limits the shuffle); adaptive execution then coalesces small partitions
+      and splits skewed ones.
+    * Scan splits of 256 MB keep per-task input in line with the shuffle partitions.
+    * Broadcasts are left to adaptive execution, which only broadcasts a side whose measured
+      runtime size is under the threshold.
+    * Streaming state uses RocksDB so event-id state can outgrow executor heap.
+    """
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * cores, -(-input_bytes // TARGET_PARTITION_BYTES)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

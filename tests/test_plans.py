@@ -46,3 +46,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_no_python_in_the_plan(spark, sf001, fn):
     p = plan(fn(spark, sf001))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
+
+
+def test_cluster_settings_scale_with_input():
+    from creditlens.session import cluster_settings
+    small = cluster_settings(10 * 2**30, cores=64)
+    large = cluster_settings(100 * 2**40, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == 100_000
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
