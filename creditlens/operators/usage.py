@@ -38,21 +38,19 @@ def first_deliveries(events: DataFrame, columns: Sequence[str] | None = None, *,
                      copies_col: str | None = None) -> DataFrame:
     """One row per ``event_id``: the copy with the earliest ``received_at``.
 
-    Only ``columns`` (plus the key and ``received_at``) travel through the one shuffle on
-    ``event_id``.  Copies with equal ``received_at`` are identical, so ties are harmless.
-    The number of copies is counted over the whole partition in the same window and kept in
-    the filter; besides giving ``copies_col`` this keeps Spark from adding a map-side pre-sort
-    (a partial window group limit) that would sort every event once more to save almost
-    nothing, since copies are rare.
+    An aggregation on ``event_id`` keeps, with ``min_by``, the values of the earliest copy and
+    counts the copies.  Its partial (map-side) step already reduces every group of copies to
+    one row per task, so even an event redelivered so often that it holds a large share of all
+    rows reaches its reducer as one row per map task.  Only ``columns`` (plus the key and
+    ``received_at``) travel through the shuffle.  Copies with equal ``received_at`` are
+    identical, so ties are harmless.
     """
-    keep = ["event_id", "received_at"] + [c for c in (columns or events.columns) if c not in ("event_id", "received_at")]
-    ordered = Window.partitionBy("event_id").orderBy(F.col("received_at").asc())
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = (events.select(*keep)
-           .withColumns({"_delivery": F.row_number().over(ordered), "_copies": F.count(F.lit(1)).over(whole)})
-           .where((F.col("_delivery") == 1) & (F.col("_copies") > 0))
-           .drop("_delivery"))
-    return out.withColumnRenamed("_copies", copies_col) if copies_col else out.drop("_copies")
+    keep = ["received_at"] + [c for c in (columns or events.columns) if c not in ("event_id", "received_at")]
+    agg = [F.min_by(F.struct(*[F.col(c) for c in keep]), F.col("received_at")).alias("_first")]
+    if copies_col:
+        agg.append(F.count(F.lit(1)).alias(copies_col))
+    out = events.groupBy("event_id").agg(*agg)
+    return out.select("event_id", *[F.col("_first").getField(c).alias(c) for c in keep], *([copies_col] if copies_col else []))
 
 
 def with_period(df: DataFrame, ts_col: str = "ts") -> DataFrame:
