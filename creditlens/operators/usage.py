@@ -117,6 +117,44 @@ def filter_scope(usage: DataFrame, *, space_id: str | None = None, as_of=None,
     return usage.where(cond)
 
 
+def rank_all(df: DataFrame, partition_cols: Sequence[str], value_col: str, key_col: str, *,
+             descending: bool = True, index_col: str = "entity_index", base: int = 0,
+             running_col: str | None = None, running_name: str = "running_total",
+             group_total_name: str | None = None) -> DataFrame:
+    """Full ranking inside each group (order as in ``rank_within``) without any group in one task.
+
+    Rows are range-partitioned on (group, order, key), so a group larger than a partition is
+    spread over consecutive partitions.  Each (partition, group) slice is numbered locally (and,
+    with ``running_col``, summed cumulatively); one row per slice then gives the counts and sums
+    of all earlier slices of the same group, which are added back through an equi-join.  The
+    slice table has one row per group and partition boundary, so it stays small.
+    ``group_total_name`` adds the group's sum of ``running_col``.
+    """
+    groups = list(partition_cols)
+    rounded = F.round(F.col(value_col), ORDER_DECIMALS)
+    keyed = df.withColumn("_ord", -rounded if descending else rounded)
+    x = keyed.repartitionByRange(*[F.col(c) for c in groups], F.col("_ord"), F.col(key_col)).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", *groups).orderBy("_ord", key_col)
+    local = x.withColumn("_lrn", F.row_number().over(w))
+    slice_aggs = [F.count(F.lit(1)).alias("_n")]
+    if running_col:
+        local = local.withColumn("_lsum", F.sum(running_col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        slice_aggs.append(F.sum(running_col).alias("_s"))
+    slices = local.groupBy("_pid", *groups).agg(*slice_aggs)
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n")]
+    if running_col:
+        offsets.append(F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_off_s"))
+        if group_total_name:
+            offsets.append(F.sum("_s").over(Window.partitionBy(*groups)).alias(group_total_name))
+    off = slices.select("_pid", *groups, *offsets)
+    out = local.join(off, ["_pid", *groups])
+    out = out.withColumn(index_col, (F.col("_lrn") + F.col("_off_n") + F.lit(base - 1)).cast("long"))
+    if running_col:
+        out = out.withColumn(running_name, F.col("_lsum") + F.col("_off_s"))
+    return out.drop("_ord", "_pid", "_lrn", "_lsum", "_off_n", "_off_s")
+
+
 # ---------------------------------------------------------------------------------------------
 # Entity totals and rankings
 
@@ -197,16 +235,16 @@ def top_spaces(events: DataFrame, spaces: DataFrame, *, limit: int = 100) -> Dat
 
 
 def entity_share_of_space(events: DataFrame) -> DataFrame:
-    """Each entity's share and running share of its space's usage in a period."""
+    """Each entity's share and running share of its space's usage in a period.
+
+    Shares are ranked and summed with ``rank_all``, so a space with very many entities is
+    spread over many tasks instead of one."""
     totals = entity_totals(events)
-    space_w = Window.partitionBy("space_id", START)
-    ranked = rank_within(totals, ["space_id", START], "total_usage", "entity_id", index_col="entity_rank", base=1)
-    with_total = ranked.withColumn("space_total", F.sum("total_usage").over(space_w))
-    with_share = with_total.withColumn(
-        "share", F.when(F.col("space_total") != 0, F.col("total_usage") / F.col("space_total")))
-    running = (Window.partitionBy("space_id", START).orderBy("entity_rank")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = with_share.withColumn("cumulative_share", F.sum("share").over(running))
+    with_total = rank_all(totals, ["space_id", START], "total_usage", "entity_id", index_col="entity_rank", base=1,
+                          running_col="total_usage", running_name="_running_usage", group_total_name="space_total")
+    share = F.when(F.col("space_total") != 0, F.col("total_usage") / F.col("space_total"))
+    running = F.when(F.col("space_total") != 0, F.col("_running_usage") / F.col("space_total"))
+    out = with_total.withColumn("share", share).withColumn("cumulative_share", running)
     return add_period_end(out).select("space_id", START, END, "entity_id", "total_usage", "space_total", "share",
                                       "entity_rank", "cumulative_share")
 
@@ -342,7 +380,7 @@ def usage_by_user(events: DataFrame) -> DataFrame:
     ev = counted_events(events, ["space_id", "user_id", "amount"], need=("space_id", "user_id", "amount"))
     totals = ev.groupBy("space_id", START, "user_id").agg(F.sum("amount").alias("total_usage"),
                                                          F.count(F.lit(1)).alias("event_count"))
-    ranked = rank_within(totals, ["space_id", START], "total_usage", "user_id", index_col="user_rank", base=1)
+    ranked = rank_all(totals, ["space_id", START], "total_usage", "user_id", index_col="user_rank", base=1)
     return ranked.select("space_id", START, "user_id", "total_usage", "event_count", "user_rank")
 
 
