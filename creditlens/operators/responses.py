@@ -247,13 +247,19 @@ def detect_column_collisions(responses: DataFrame, obs: DataFrame | None = None)
 
 
 def flatten_entities(responses: DataFrame, columns: Sequence[EntityColumn]) -> DataFrame:
-    """Long form: (response_id, entity_index, column_name, value text) per non-null leaf."""
+    """Long form: (response_id, entity_index, column_name, value text) per non-null leaf.
+
+    Each entity is first unpivoted into (column_name, leaf) pairs with one ``inline``; the
+    text of a leaf is then one expression over that column, so the generated code stays small
+    however many leaf paths there are.
+    """
     objs = entity_objects(distinct_responses(responses))
     e = F.col("entity")
     cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"),
-                               value_text(F.try_variant_get(e, json_path(c.path), "variant")).alias("value"))
+                               F.try_variant_get(e, json_path(c.path), "variant").alias("_leaf"))
                       for c in columns])
     x = objs.select("response_id", "entity_index", F.inline(cells))
+    x = x.select("response_id", "entity_index", "column_name", value_text(F.col("_leaf")).alias("value"))
     return x.where(F.col("value").isNotNull())
 
 
