@@ -87,13 +87,17 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], value_col: str, ke
                 descending: bool = True, limit: int | None = None, index_col: str = "entity_index",
                 base: int = 0) -> DataFrame:
     """Number rows inside each partition by ``value_col`` rounded to 6 decimals, ties by
-    ``key_col`` ascending (code-point order), starting at ``base``; keep ``limit`` rows."""
+    ``key_col`` ascending (code-point order), starting at ``base``; keep ``limit`` rows.
+
+    With a limit Spark trims each group to ``limit`` rows per task before the shuffle; without
+    one the whole group must be ordered, which ``rank_all`` does across many tasks.
+    """
+    if limit is None:
+        return rank_all(df, partition_cols, value_col, key_col, descending=descending, index_col=index_col, base=base)
     rounded = F.round(F.col(value_col), ORDER_DECIMALS)
     order = [rounded.desc() if descending else rounded.asc(), F.col(key_col).asc()]
     rn = F.row_number().over(Window.partitionBy(*partition_cols).orderBy(*order))
-    out = df.withColumn("_rn", rn)
-    if limit is not None:
-        out = out.where(F.col("_rn") <= F.lit(limit))
+    out = df.withColumn("_rn", rn).where(F.col("_rn") <= F.lit(limit))
     return out.withColumn(index_col, (F.col("_rn") + F.lit(base - 1)).cast("long")).drop("_rn")
 
 

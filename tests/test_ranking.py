@@ -20,7 +20,7 @@ def test_rank_all_spreads_a_hot_group_and_matches_a_plain_window(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert spread > 1
-    want = {(r["g"], r["k"]): r["r"] for r in rank_within(df, ["g"], "v", "k", index_col="r", base=1).collect()}
+    want = {(r["g"], r["k"]): r["r"] for r in rank_within(df, ["g"], "v", "k", index_col="r", base=1, limit=10**9).collect()}
     assert {(r["g"], r["k"]): r["r"] for r in got_rows} == want
     hot_sorted = sorted((r for r in got_rows if r["g"] == "hot"), key=lambda r: r["r"])
     running, total = 0.0, sum(r["v"] for r in hot_sorted)
