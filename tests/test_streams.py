@@ -114,7 +114,7 @@ def test_late_alerts_are_first_deliveries_after_close(spark, odd_dir):
     got = sorted(r["event_id"] for r in SQ.stream_late_usage(spark, odd_dir).collect())
     _, rows = duckdb_rows(odd_dir, """
       WITH fd AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) rn FROM usage_events) WHERE rn = 1),
-      p AS (SELECT *, (CAST(CAST(date_trunc('month', (DATE '1970-01-01' + CAST(floor(epoch_ms(ts) / 86400000) AS INTEGER)) - 21) AS DATE) + 21 AS DATE) + INTERVAL 1 MONTH AS DATE) AS end_date FROM fd)
+      p AS (SELECT *, CAST(CAST(CAST(date_trunc('month', (DATE '1970-01-01' + CAST(floor(epoch_ms(ts) / 86400000) AS INTEGER)) - 21) AS DATE) + 21 AS DATE) + INTERVAL 1 MONTH AS DATE) AS end_date FROM fd)
       SELECT event_id FROM p WHERE space_id IS NOT NULL
         AND epoch_ms(received_at) >= (end_date - DATE '1970-01-01') * CAST(86400000 AS BIGINT) + 7 * 86400000""")
     assert got == sorted(r[0] for r in rows)
