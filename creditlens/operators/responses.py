@@ -148,36 +148,72 @@ def _shape_key(e: Column) -> Column:
     return F.regexp_replace(k, r"DECIMAL\(\d+,\d+\)", "DECF")
 
 
-def leaf_observations(objects: DataFrame) -> DataFrame:
-    """(path array<string>, kind, weight): each leaf path of each distinct entity shape.
-
-    Entities are first reduced to one representative per shape with its count, and that small
-    set is saved with ``checkpoint()`` (reliable storage, lineage cut) before it is walked level
-    by level; objects are followed to any depth, empty objects give nothing.
-    """
+def _shape_sample(objects: DataFrame) -> DataFrame:
+    """One representative entity per distinct shape with the number of entities it stands for,
+    saved with ``checkpoint()`` (reliable storage, lineage cut)."""
     reps = (objects.groupBy(_shape_key(F.col("entity")).alias("_shape"))
             .agg(F.count(F.lit(1)).alias("weight"), F.first("entity").alias("v"))
             .select("weight", "v"))
     checkpoint_dir(objects.sparkSession)
-    reps = reps.checkpoint(eager=True)
-    frontier = reps.select(F.array().cast("array<string>").alias("path"), "v", "weight")
+    return reps.checkpoint(eager=True)
+
+
+def _walk_levels(frontier: DataFrame, keep: list[str]) -> list[DataFrame]:
+    """Leaves found at each depth, following objects until none is left (one small job per level)."""
     levels = []
     while True:
-        entries = frontier.select("path", "weight", F.explode(F.map_entries(
+        entries = frontier.select(*keep, "path", F.explode(F.map_entries(
             F.try_variant_get(F.col("v"), "$", "map<string,variant>"))).alias("kv"))
-        entries = entries.select(F.concat("path", F.array(F.col("kv.key"))).alias("path"),
-                                 F.col("kv.value").alias("v"), "weight")
+        entries = entries.select(*keep, F.concat("path", F.array(F.col("kv.key"))).alias("path"),
+                                 F.col("kv.value").alias("v"))
         obj = is_object(F.col("v"))
-        levels.append(entries.where(~obj).select("path", leaf_kind(F.col("v")).alias("kind"), "weight"))
+        levels.append(entries.where(~obj))
         frontier = entries.where(obj)
         if frontier.isEmpty():
-            break
+            return levels
+
+
+def leaf_observations(objects: DataFrame) -> DataFrame:
+    """(path array<string>, kind, weight): each leaf path of each distinct entity shape.
+
+    Entities are first reduced to one representative per shape, and that small set is walked
+    level by level; objects are followed to any depth, empty objects give nothing.
+    """
+    reps = _shape_sample(objects)
+    start = reps.select(F.array().cast("array<string>").alias("path"), "v", "weight")
+    levels = [lv.select("path", leaf_kind(F.col("v")).alias("kind"), "weight") for lv in _walk_levels(start, ["weight"])]
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
     return out.checkpoint(eager=True)
 
 
+def object_depth(objects: DataFrame) -> int:
+    """Deepest object nesting over all entities, measured on one entity per shape."""
+    reps = _shape_sample(objects)
+    start = reps.select(F.array().cast("array<string>").alias("path"), "v")
+    return len(_walk_levels(start, []))
+
+
+def all_leaves(objects: DataFrame, depth: int, keep: Sequence[str] = ("response_id", "entity_index")) -> DataFrame:
+    """(keep..., path, leaf) for every leaf of every entity, as one chain of narrow explodes.
+
+    Each step replaces an object by its members and passes leaves through unchanged; after
+    ``depth`` steps only leaves remain.  No leaf-path list is collected, so entities whose
+    objects are keyed by ids (a new path per entity) flatten like any other.
+    """
+    cur = objects.select(*keep, F.array().cast("array<string>").alias("path"), F.col("entity").alias("v"))
+    node = "struct<path:array<string>,v:variant>"
+    for _ in range(depth):
+        members = F.transform(F.map_entries(F.try_variant_get(F.col("v"), "$", "map<string,variant>")),
+                              lambda kv: F.struct(F.concat(F.col("path"), F.array(kv.getField("key"))).alias("path"),
+                                                  kv.getField("value").alias("v")))
+        step = F.when(is_object(F.col("v")), members).otherwise(
+            F.array(F.struct(F.col("path").alias("path"), F.col("v").alias("v"))).cast(f"array<{node}>"))
+        cur = cur.select(*keep, F.explode(step).alias("_n")).select(*keep, "_n.path", "_n.v")
+    return cur
+
+
 def column_name_of(path: Column) -> Column:
     """Flat column name of a leaf path: keys joined by '_' after each '.' in a key becomes '_'."""
     return F.array_join(F.transform(path, lambda k: F.replace(k, F.lit("."), F.lit("_"))), "_")
@@ -246,19 +282,24 @@ def detect_column_collisions(responses: DataFrame, obs: DataFrame | None = None)
     return pairs.unionByName(hits)
 
 
-def flatten_entities(responses: DataFrame, columns: Sequence[EntityColumn]) -> DataFrame:
+def flatten_entities(responses: DataFrame, columns: Sequence[EntityColumn] | None = None) -> DataFrame:
     """Long form: (response_id, entity_index, column_name, value text) per non-null leaf.
 
-    Each entity is first unpivoted into (column_name, leaf) pairs with one ``inline``; the
-    text of a leaf is then one expression over that column, so the generated code stays small
-    however many leaf paths there are.
+    Without ``columns`` every leaf of every entity is walked (``all_leaves``), to the depth
+    measured on one entity per shape; with ``columns`` only those paths are read.  Metadata
+    names and ``response_json`` are left out: run metadata overwrites them.
     """
     objs = entity_objects(distinct_responses(responses))
-    e = F.col("entity")
-    cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"),
-                               F.try_variant_get(e, json_path(c.path), "variant").alias("_leaf"))
-                      for c in columns])
-    x = objs.select("response_id", "entity_index", F.inline(cells))
+    if columns is None:
+        leaves = all_leaves(objs, object_depth(objs)).withColumn("column_name", column_name_of(F.col("path")))
+        leaves = leaves.where(~F.col("column_name").isin(*METADATA_COLUMNS, RESPONSE_JSON))
+        x = leaves.select("response_id", "entity_index", "column_name", F.col("v").alias("_leaf"))
+    else:
+        e = F.col("entity")
+        cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"),
+                                   F.try_variant_get(e, json_path(c.path), "variant").alias("_leaf"))
+                          for c in columns])
+        x = objs.select("response_id", "entity_index", F.inline(cells))
     x = x.select("response_id", "entity_index", "column_name", value_text(F.col("_leaf")).alias("value"))
     return x.where(F.col("value").isNotNull())
 

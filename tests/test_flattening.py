@@ -105,3 +105,10 @@ def test_stamp_run_metadata_overwrites_and_orders(spark):
     row = out.first()
     assert out.columns == META + ["a", "b", "response_json"]
     assert row["space_id"] == "s2" and row["ingested_at"] == "2024-03-05T08:00:00+00:00"
+
+
+def test_long_form_walks_id_keyed_objects_and_deep_nesting(spark):
+    replies = _replies(spark, '[{"id":"a","by":{"u1":1,"u2":{"x":[1,2]}}},{"id":"b","by":{"u3":true},"d":{"e":{"f":{"g":{"h":"deep"}}}}},7,{}]')
+    got = sorted((r["entity_index"], r["column_name"], r["value"]) for r in R.flatten_entities(replies).collect())
+    assert got == [(0, "by_u1", "1"), (0, "by_u2_x", "[1,2]"), (0, "id", "a"),
+                   (1, "by_u3", "true"), (1, "d_e_f_g_h", "deep"), (1, "id", "b")]
