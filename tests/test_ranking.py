@@ -33,3 +33,24 @@ def test_rank_all_ascending(spark):
     df = spark.createDataFrame([("a", "x", 3.0), ("a", "y", 1.0), ("a", "z", 1.0), ("b", "x", 2.0)], "g string, k string, v double")
     got = {(r["g"], r["k"]): r["i"] for r in rank_all(df, ["g"], "v", "k", descending=False, index_col="i").collect()}
     assert got == {("a", "y"): 0, ("a", "z"): 1, ("a", "x"): 2, ("b", "x"): 0}
+
+
+def test_rank_all_with_adaptive_coalescing(spark):
+    hot = spark.range(30000).select(F.lit("hot").alias("g"), F.format_string("k%05d", "id").alias("k"),
+                                    ((F.col("id") * 7919) % 1000 / 3.0).alias("v"))
+    cold = spark.range(500).select(F.format_string("g%04d", "id").alias("g"), F.lit("k").alias("k"), F.col("id").cast("double").alias("v"))
+    df = hot.unionByName(cold).repartition(16)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4096")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        got = rank_all(df, ["g"], "v", "k", index_col="r", base=1, running_col="v", running_name="run").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {(r["g"], r["k"]): r["r"] for r in rank_within(df, ["g"], "v", "k", index_col="r", base=1, limit=10**9).collect()}
+    assert {(r["g"], r["k"]): r["r"] for r in got} == want
+    hot_sorted = sorted((r for r in got if r["g"] == "hot"), key=lambda r: r["r"])
+    running = 0.0
+    for r in hot_sorted:
+        running += r["v"]
+        assert abs(r["run"] - running) < 1e-6
