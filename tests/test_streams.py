@@ -118,3 +118,22 @@ def test_late_alerts_are_first_deliveries_after_close(spark, odd_dir):
       SELECT event_id FROM p WHERE space_id IS NOT NULL
         AND epoch_ms(received_at) >= (end_date - DATE '1970-01-01') * CAST(86400000 AS BIGINT) + 7 * 86400000""")
     assert got == sorted(r[0] for r in rows)
+
+
+def test_period_close_over_several_batches_emits_each_period_once(spark, scratch, odd_dir):
+    from compare import assert_same_rows
+    from creditlens.plans.stream_queries import STREAM_PERIOD_CLOSE_SQL
+    events = T.usage_events(spark, odd_dir)
+    stage, landing = os.path.join(scratch, "stage"), os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _land(events, stage, 5, "received_at")
+    target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    names = sorted(os.listdir(stage))
+    _move_in(stage, landing, names[:2])
+    _run(US.start_period_close_stream, spark, landing, target, ckpt)
+    _move_in(stage, landing, names[2:])
+    _run(US.start_period_close_stream, spark, landing, target, ckpt)
+    _run(US.start_period_close_stream, spark, landing, target, ckpt)
+    got = US.read_closed_periods(spark, target)
+    assert got.count() == got.select("space_id", "service_period_start_ms").distinct().count()
+    assert_same_rows(got, odd_dir, STREAM_PERIOD_CLOSE_SQL)
