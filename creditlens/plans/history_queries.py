@@ -10,26 +10,31 @@ from creditlens.sources import tables as T
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each ingest run appended to the history, and whether the run stored a fallback row."""
     configure(spark)
     return S.run_summary(T.usage_history(spark, data_dir))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the newest snapshot of each space and period, so usage is not counted twice."""
     configure(spark)
     return S.latest_snapshot(T.usage_history(spark, data_dir))
 
 
 def snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, first and last run, stored and repeated rows and fallback runs per space and period."""
     configure(spark)
     return S.snapshot_counts(T.usage_history(spark, data_dir))
 
 
 def snapshot_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each entity's position and credits moved since the preceding snapshot."""
     configure(spark)
     return S.snapshot_rank_changes(T.usage_history(spark, data_dir))
 
 
 def snapshot_entity_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities entering, leaving and staying between consecutive snapshots."""
     configure(spark)
     return S.snapshot_entity_churn(T.usage_history(spark, data_dir))
 
@@ -41,6 +46,7 @@ def merge_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each space's ingest runs that found no entity."""
     configure(spark)
     return S.history_fallback_rate(T.usage_history(spark, data_dir))
 

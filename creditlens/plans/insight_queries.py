@@ -11,26 +11,31 @@ from creditlens.sources import tables as T
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct acting users per space and period from a bounded sketch, exact for small counts."""
     configure(spark)
     return A.approx_distinct_users(T.usage_events(spark, data_dir))
 
 
 def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of per-entity usage in each period."""
     configure(spark)
     return A.approx_usage_quantiles(T.usage_events(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities holding at least 1% of a period's positive usage, with their share."""
     configure(spark)
     return A.approx_heavy_hitters(T.usage_events(spark, data_dir))
 
 
 def forecast_period_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each space's usage in the next period from a straight-line fit over its complete periods."""
     configure(spark)
     return A.forecast_period_usage(T.usage_events(spark, data_dir))
 
 
 def usage_rollup_to_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's own usage and its whole subtree's usage up the parent chain."""
     configure(spark)
     return H.usage_rollup_to_ancestors(T.usage_events(spark, data_dir), T.entities(spark, data_dir))
 

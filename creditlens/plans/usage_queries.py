@@ -77,6 +77,7 @@ def filter_scope(spark: SparkSession, data_dir: str, *, as_of: datetime = SCOPE_
 
 
 def usage_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, event count and first/last instant per space, period, entity table (as stored) and entity."""
     configure(spark)
     return U.usage_by_entity(T.usage_events(spark, data_dir))
 
@@ -88,91 +89,109 @@ def top_entities_by_usage(spark: SparkSession, data_dir: str, *, limit: int = 50
 
 
 def bottom_entities_by_usage(spark: SparkSession, data_dir: str, *, limit: int = 500) -> DataFrame:
+    """The 500 workflow entities with the least usage per space and period (zero and negative totals included)."""
     configure(spark)
     return U.top_workflow_entities(T.usage_events(spark, data_dir), limit=limit, direction="asc")
 
 
 def top_entities_all_tables(spark: SparkSession, data_dir: str, *, limit: int = 500) -> DataFrame:
+    """Top 500 entities per space, period and entity table, spelling variants of a table kept apart."""
     configure(spark)
     return U.top_entities_all_tables(T.usage_events(spark, data_dir), limit=limit)
 
 
 def top_entities_enriched(spark: SparkSession, data_dir: str, *, limit: int = 500) -> DataFrame:
+    """The flagship top list with each entity's catalog name, parent, creator, creation time and archive flag."""
     configure(spark)
     return U.top_entities_enriched(T.usage_events(spark, data_dir), T.entities(spark, data_dir), limit=limit)
 
 
 def top_spaces_by_usage(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:
+    """The 100 spaces with the most usage in each period, with their plan and active entity count."""
     configure(spark)
     return U.top_spaces(T.usage_events(spark, data_dir), T.spaces(spark, data_dir), limit=limit)
 
 
 def entity_share_of_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's share and running share of its space's usage in a period, in ranking order."""
     configure(spark)
     return U.entity_share_of_space(T.usage_events(spark, data_dir))
 
 
 def pareto_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many top entities make up 80% of a space's usage in a period, and the top entity's share."""
     configure(spark)
     return U.pareto_entities(T.usage_events(spark, data_dir))
 
 
 def usage_totals_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage, event and entity counts per space, period and entity table."""
     configure(spark)
     return U.usage_totals_by_table(T.usage_events(spark, data_dir))
 
 
 def usage_daily_by_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage, event, entity and user counts per space and UTC day."""
     configure(spark)
     return U.usage_daily_by_space(T.usage_events(spark, data_dir))
 
 
 def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage at period/space/table, period/space, period and grand-total levels."""
     configure(spark)
     return U.usage_rollup(T.usage_events(spark, data_dir))
 
 
 def usage_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage per period and workspace plan, with active spaces and usage per space."""
     configure(spark)
     return U.usage_by_plan(T.usage_events(spark, data_dir), T.spaces(spark, data_dir))
 
 
 def late_usage_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage whose first delivery landed after its period closed, per space and period."""
     configure(spark)
     return U.late_usage_by_period(T.usage_events(spark, data_dir))
 
 
 def period_over_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's total against the same entity in the immediately preceding period."""
     configure(spark)
     return U.period_over_period_change(T.usage_events(spark, data_dir))
 
 
 def active_entities_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active entities, active users and active workflow entities per space and period."""
     configure(spark)
     return U.active_entities_per_period(T.usage_events(spark, data_dir))
 
 
 def new_entities_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities active for the first time, and returning ones, per space and period."""
     configure(spark)
     return U.new_entities_per_period(T.usage_events(spark, data_dir))
 
 
 def entity_lifetime_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime usage, event count, first and last use and active periods of every entity."""
     configure(spark)
     return U.entity_lifetime_usage(T.usage_events(spark, data_dir))
 
 
 def usage_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage per acting user in each space and period, with the user's rank."""
     configure(spark)
     return U.usage_by_user(T.usage_events(spark, data_dir))
 
 
 def usage_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage and tokens per period and AI feature read from the JSON detail of each event."""
     configure(spark)
     return U.usage_by_feature(T.usage_events(spark, data_dir))
 
 
 def usage_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period-to-date usage per space, one row per UTC day with usage."""
     configure(spark)
     return U.usage_running_total(T.usage_events(spark, data_dir))
 
