@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.operators import responses as R
+from creditlens.session import checkpoint_dir
 from creditlens.sources import sinks
 
 START, END = R.START, R.END
@@ -57,7 +58,8 @@ def run_ingest(responses: DataFrame, targets: IngestTargets, *, columns: list[R.
     table unwritten.  Invalid replies become fallback rows and never stop the run.
 
     The rows are computed once and persisted, so every sink (and the returned summary) sees
-    exactly the same rows with the same run metadata.
+    exactly the same rows with the same run metadata; the summary is saved with
+    ``checkpoint()`` before the rows are released.
     """
     csv_path, table_path, raw_path = (_target(t) for t in (targets.csv_path, targets.table_path, targets.raw_path))
     replies = R.distinct_responses(responses)
@@ -69,4 +71,7 @@ def run_ingest(responses: DataFrame, targets: IngestTargets, *, columns: list[R.
         sinks.append_table(rows, table_path, fmt=targets.table_format)
     if raw_path:
         sinks.archive_raw(replies, raw_path)
-    return run_summary(rows)
+    checkpoint_dir(rows.sparkSession)
+    summary = run_summary(rows).checkpoint(eager=True)
+    rows.unpersist()
+    return summary
