@@ -93,3 +93,13 @@ def test_blank_targets_skip_sinks(spark, scratch, sf001):
     summary = I.run_ingest(T.usage_responses(spark, sf001), I.IngestTargets(csv_path="  ", table_path="", raw_path=None))
     assert summary.count() > 0
     assert os.listdir(scratch) == []
+
+
+def test_export_refuses_a_folder_with_other_files(spark, scratch):
+    target = os.path.join(scratch, "keep")
+    os.makedirs(target)
+    with open(os.path.join(target, "notes.txt"), "w") as fh:
+        fh.write("not an export")
+    with pytest.raises(sinks.ExportTargetError):
+        sinks.export_csv(spark.createDataFrame([(1,)], "a int"), target)
+    assert os.path.exists(os.path.join(target, "notes.txt"))
