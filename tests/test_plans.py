@@ -55,3 +55,10 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(large["spark.sql.shuffle.partitions"]) == 100_000
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_lists_every_query():
+    from creditlens.__main__ import available
+    names = available()
+    assert {"top_entities_by_usage", "responses_to_rows", "stream_period_close", "latest_snapshot"} <= set(names)
+    assert all(not n.startswith("_") for n in names)
