@@ -89,7 +89,7 @@ def record_map_records(payload: str | Column) -> Column:
     return F.flatten(F.zip_with(F.map_entries(as_text), F.map_values(as_value), bucket_records))
 
 
-def entity_lookup(payload: str | Column) -> Column:
+def entity_lookup(payload: str | Column, keys: tuple[str, ...] = ENVELOPE_KEYS) -> Column:
     """struct<rule string, records array<struct<bucket, record>>> for one reply.
 
     Rules, first that applies: invalid JSON -> 'invalid_json'; a root array -> 'root_array'; any
@@ -108,7 +108,7 @@ def entity_lookup(payload: str | Column) -> Column:
     records = F.when(v.isNull(), empty).when(root_array.isNotNull(), plain(root_array))
     rule = rule.when(~is_object(v), F.lit("none"))
     records = records.when(~is_object(v), empty)
-    for key in ENVELOPE_KEYS:
+    for key in keys:
         arr = as_array(v, json_path([key]))
         rule = rule.when(arr.isNotNull(), F.lit(key))
         records = records.when(arr.isNotNull(), plain(arr))

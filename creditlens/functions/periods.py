@@ -70,6 +70,12 @@ def with_billing_period(df, ts_col: str = "ts", anchor_day: int = ANCHOR_DAY,
     return df.withColumns({start: s, end: e})
 
 
+def with_period_dates(df, start: str = "service_period_start_ms", end: str = "service_period_end_ms"):
+    """Add ``period_start_date`` and ``period_end_date`` (the exclusive end's UTC date) and ``days``."""
+    s, e = ms_to_utc_date(start), ms_to_utc_date(end)
+    return df.withColumns({"period_start_date": s, "period_end_date": e, "days": F.datediff(e, s)})
+
+
 def previous_period_start_ms(start_ms: str | Column) -> Column:
     """Start of the period that ends where the given one starts."""
     return date_to_ms(F.add_months(ms_to_utc_date(start_ms), -1))

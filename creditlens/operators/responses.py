@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.entities import (
+    ENVELOPE_KEYS,
     entity_lookup,
     is_object,
     json_path,
@@ -69,18 +70,20 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "space_id", "ingested_at", START, END, "payload").distinct()
 
 
-def with_entity_list(responses: DataFrame) -> DataFrame:
-    """Add ``rule`` and ``records`` (array<struct<bucket, record variant>>) to each reply."""
-    lk = entity_lookup("payload")
+def with_entity_list(responses: DataFrame, keys: tuple[str, ...] = ENVELOPE_KEYS) -> DataFrame:
+    """Add ``rule`` and ``records`` (array<struct<bucket, record variant>>) to each reply.
+
+    ``keys`` are the envelope keys tried in order before ``recordMap``."""
+    lk = entity_lookup("payload", keys)
     return (responses.withColumn("_lookup", lk)
             .withColumn("rule", F.col("_lookup.rule"))
             .withColumn("records", F.col("_lookup.records"))
             .drop("_lookup"))
 
 
-def extract_entities(responses: DataFrame) -> DataFrame:
+def extract_entities(responses: DataFrame, *, keys: tuple[str, ...] = ENVELOPE_KEYS) -> DataFrame:
     """Which rule found each reply's entity list, and how long the list is."""
-    r = with_entity_list(distinct_responses(responses))
+    r = with_entity_list(distinct_responses(responses), keys)
     return r.select("response_id", "rule", F.size("records").cast("long").alias("entity_count"))
 
 
@@ -342,15 +345,18 @@ def discovered_columns(schema_rows) -> list[EntityColumn]:
     return sorted(out, key=lambda c: c.name)
 
 
-def responses_to_rows(responses: DataFrame, columns: Sequence[EntityColumn] = HISTORY_SCHEMA, *,
+def responses_to_rows(responses: DataFrame, columns: Sequence[EntityColumn] | None = HISTORY_SCHEMA, *,
                       dedup: bool = True) -> DataFrame:
     """Flat snapshot rows: run metadata, entity columns sorted by name, ``response_json``.
 
     One row per entity list element, or one fallback row (``entity_index`` -1, the reply text
     untouched in ``response_json``) when no entity was found.  Narrow: no shuffle beyond the
-    optional reply dedup.
+    optional reply dedup.  ``columns=None`` discovers the columns from the batch (schema-sized
+    metadata only reaches the driver); streams must pass a fixed list.
     """
     src = distinct_responses(responses) if dedup else responses
+    if columns is None:
+        columns = discovered_columns(schema_paths(src).collect())
     x = exploded_entities(src, keep=("space_id", "ingested_at", START, END))
     e = F.col("entity")
     cols = [iso_utc_text("ingested_at").alias("ingested_at"), F.col("space_id"), F.col(START), F.col(END),

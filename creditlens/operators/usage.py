@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.periods import (
+    ANCHOR_DAY,
     date_to_ms,
     ms_to_utc_date,
     period_bounds_ms,
@@ -53,9 +54,9 @@ def first_deliveries(events: DataFrame, columns: Sequence[str] | None = None, *,
     return out.select("event_id", *[F.col("_first").getField(c).alias(c) for c in keep], *([copies_col] if copies_col else []))
 
 
-def with_period(df: DataFrame, ts_col: str = "ts") -> DataFrame:
+def with_period(df: DataFrame, ts_col: str = "ts", anchor_day: int = ANCHOR_DAY) -> DataFrame:
     """Add the billing period start of ``ts_col`` (the end is added after aggregation)."""
-    start, _ = period_bounds_ms(ts_col)
+    start, _ = period_bounds_ms(ts_col, anchor_day)
     return df.withColumn(START, start)
 
 
@@ -71,7 +72,7 @@ def add_period_end(df: DataFrame) -> DataFrame:
 
 
 def counted_events(events: DataFrame, columns: Sequence[str], *, need: Sequence[str] = ("space_id",),
-                   ts_col: str | None = "ts") -> DataFrame:
+                   ts_col: str | None = "ts", anchor_day: int = ANCHOR_DAY) -> DataFrame:
     """First deliveries carrying ``columns``, rows with a null in any of ``need`` left out,
     with the billing period start of ``ts_col`` added."""
     cols = list(dict.fromkeys(list(columns) + list(need) + ([ts_col] if ts_col else [])))
@@ -79,7 +80,7 @@ def counted_events(events: DataFrame, columns: Sequence[str], *, need: Sequence[
     for c in need:
         ev = ev.where(F.col(c).isNotNull())
     if ts_col:
-        ev = with_period(ev, ts_col)
+        ev = with_period(ev, ts_col, anchor_day)
     return ev
 
 
@@ -163,22 +164,25 @@ def rank_all(df: DataFrame, partition_cols: Sequence[str], value_col: str, key_c
 # Entity totals and rankings
 
 
-def entity_totals(events: DataFrame, *, by_table: bool = False, entity_table: str | None = None) -> DataFrame:
+def entity_totals(events: DataFrame, *, by_table: bool = False, entity_table: str | None = None,
+                  anchor_day: int = ANCHOR_DAY) -> DataFrame:
     """Sum of counted non-null amounts per space, period[, entity table] and entity.
 
     Events with a null space or entity are left out; an entity whose counted amounts are all
     null has no total.  ``entity_table`` keeps only rows whose table equals it exactly.
     """
-    ev = counted_events(events, ["space_id", "entity_table", "entity_id", "amount"], need=("space_id", "entity_id", "amount"))
+    ev = counted_events(events, ["space_id", "entity_table", "entity_id", "amount"], need=("space_id", "entity_id", "amount"),
+                        anchor_day=anchor_day)
     if entity_table is not None:
         ev = ev.where(F.col("entity_table") == F.lit(entity_table))
     keys = ["space_id", START] + (["entity_table"] if by_table else []) + ["entity_id"]
     return ev.groupBy(*keys).agg(F.sum("amount").alias("total_usage"))
 
 
-def usage_by_entity(events: DataFrame) -> DataFrame:
+def usage_by_entity(events: DataFrame, *, anchor_day: int = ANCHOR_DAY) -> DataFrame:
     """Totals, counts and first/last instants per space, period, entity table and entity."""
-    ev = counted_events(events, ["space_id", "entity_table", "entity_id", "amount"], need=("space_id", "entity_id", "amount"))
+    ev = counted_events(events, ["space_id", "entity_table", "entity_id", "amount"], need=("space_id", "entity_id", "amount"),
+                        anchor_day=anchor_day)
     out = ev.groupBy("space_id", START, "entity_table", "entity_id").agg(
         F.sum("amount").alias("total_usage"),
         F.count(F.lit(1)).alias("event_count"),
@@ -198,9 +202,10 @@ def top_entities(totals: DataFrame, *, limit: int | None = 500, direction: str =
                        descending=direction == "desc", limit=limit)
 
 
-def top_workflow_entities(events: DataFrame, *, limit: int = 500, direction: str = "desc") -> DataFrame:
+def top_workflow_entities(events: DataFrame, *, limit: int = 500, direction: str = "desc",
+                          anchor_day: int = ANCHOR_DAY) -> DataFrame:
     """The ``limit`` workflow entities with the most (or least) usage per space and period."""
-    ranked = top_entities(entity_totals(events, entity_table="workflow"), limit=limit, direction=direction)
+    ranked = top_entities(entity_totals(events, entity_table="workflow", anchor_day=anchor_day), limit=limit, direction=direction)
     return add_period_end(ranked).select("space_id", START, END, "entity_index", "entity_id", "total_usage")
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.periods import (
     date_to_ms,
-    ms_to_utc_date,
     period_bounds_ms,
     period_start_date,
     utc_date,
+    with_period_dates,
 )
 from creditlens.operators import usage as U
 from creditlens.sources import tables as T
@@ -41,9 +41,7 @@ def period_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC calendar dates of the period bounds found in landed responses."""
     configure(spark)
     pairs = T.usage_responses(spark, data_dir).select(START, END).distinct()
-    s, e = ms_to_utc_date(START), ms_to_utc_date(END)
-    return pairs.select(START, END, s.alias("period_start_date"), e.alias("period_end_date"),
-                        F.datediff(e, s).alias("days"))
+    return with_period_dates(pairs)
 
 
 def billing_period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

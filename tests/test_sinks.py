@@ -103,3 +103,26 @@ def test_export_refuses_a_folder_with_other_files(spark, scratch):
     with pytest.raises(sinks.ExportTargetError):
         sinks.export_csv(spark.createDataFrame([(1,)], "a int"), target)
     assert os.path.exists(os.path.join(target, "notes.txt"))
+
+
+def test_landed_replies_whole_files_and_lines(spark, scratch):
+    import datetime as dt
+    from creditlens.sources.files import landed_responses
+    from creditlens.operators import responses as RR
+    # Replies made up for the test: one pretty-printed file, one JSON Lines file.
+    whole, lines = os.path.join(scratch, "whole"), os.path.join(scratch, "lines")
+    os.makedirs(whole)
+    os.makedirs(lines)
+    with open(os.path.join(whole, "r1.json"), "w", encoding="utf-8") as fh:
+        fh.write('{\n  "results": [\n    {"id": "a", "name": "é"}\n  ]\n}\n')
+    with open(os.path.join(lines, "batch.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"results":[{"id":"b"}]}\n[{"id":"c"},{"id":"d"}]\n\n')
+    at = dt.datetime(2024, 3, 5, 8, 0, tzinfo=dt.timezone.utc)
+    a = landed_responses(spark, whole, space_id="s1", ingested_at=at)
+    b = landed_responses(spark, lines, space_id="s1", ingested_at=at, whole_file=False)
+    rows_a = RR.responses_to_rows(a).collect()
+    rows_b = RR.responses_to_rows(b).collect()
+    assert [(r["id"], r["name"]) for r in rows_a] == [("a", "é")]
+    assert sorted(r["id"] for r in rows_b) == ["b", "c", "d"]
+    assert {r["service_period_start_ms"] for r in rows_a + rows_b} == {1708560000000}
+    assert {r["ingested_at"] for r in rows_a} == {"2024-03-05T08:00:00+00:00"}
