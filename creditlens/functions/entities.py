@@ -64,19 +64,36 @@ def string_member(v: Column, path: str) -> Column:
     return F.when(kind(m) == "STRING", F.try_variant_get(m, "$", "string"))
 
 
+def _last_wins(entries: Column) -> Column:
+    """Map entries with repeated keys reduced as JSON readers do: each key once, at its first
+    position, with its last value.  Entries without repeats pass through untouched; the pairwise
+    search only runs for the rare object that repeats a key."""
+    keys = F.transform(entries, lambda e: e.getField("key"))
+    distinct = F.array_distinct(keys)
+    reduced = F.transform(distinct, lambda k: F.element_at(F.filter(entries, lambda e: e.getField("key") == k), -1))
+    return F.when(F.size(distinct) == F.size(keys), entries).otherwise(reduced)
+
+
 def record_map_records(payload: str | Column) -> Column:
     """array<struct<bucket, record>> gathered from ``recordMap`` in document order.
 
     Object buckets contribute their values in document order, array buckets their elements;
-    scalar buckets contribute nothing.  NULL when ``recordMap`` is not an object.
+    scalar buckets contribute nothing.  A key repeated in ``recordMap`` or in an object bucket
+    keeps its first position and its last value.  NULL when ``recordMap`` is not an object.
     """
     p = _col(payload)
     as_text = F.from_json(p, f"`{RECORD_MAP_KEY}` map<string,string>").getField(RECORD_MAP_KEY)
     as_value = F.from_json(p, f"`{RECORD_MAP_KEY}` map<string,variant>").getField(RECORD_MAP_KEY)
-
-    def bucket_records(entry: Column, value: Column) -> Column:
-        name = entry.getField("key")
-        obj_values = F.map_values(F.from_json(entry.getField("value"), "map<string,variant>"))
+    buckets = F.zip_with(F.map_entries(as_text), F.map_values(as_value),
+                         lambda t, v: F.struct(t.getField("key").alias("key"),
+                                               F.struct(t.getField("value").alias("text"), v.alias("v")).alias("value")))
+    buckets = _last_wins(buckets)
+
+    def bucket_records(bucket: Column) -> Column:
+        name = bucket.getField("key")
+        value = bucket.getField("value").getField("v")
+        members = _last_wins(F.map_entries(F.from_json(bucket.getField("value").getField("text"), "map<string,variant>")))
+        obj_values = F.transform(members, lambda e: e.getField("value"))
         arr_values = as_array(value)
 
         def tag(xs: Column) -> Column:
@@ -86,7 +103,7 @@ def record_map_records(payload: str | Column) -> Column:
                 .when(arr_values.isNotNull(), tag(arr_values))
                 .otherwise(F.array().cast("array<struct<bucket:string,record:variant>>")))
 
-    return F.flatten(F.zip_with(F.map_entries(as_text), F.map_values(as_value), bucket_records))
+    return F.flatten(F.transform(buckets, bucket_records))
 
 
 def entity_lookup(payload: str | Column, keys: tuple[str, ...] = ENVELOPE_KEYS) -> Column:

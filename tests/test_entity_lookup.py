@@ -25,6 +25,8 @@ CASES = [
     ("{oops", "fallback", "invalid_json"),
     ("NaN", "fallback", "invalid_json"),
     ('{"results":[{"id":"a","name":"x","name":"y"}]}', ["a"], "results"),
+    ('{"recordMap":{"w":{"x":{"id":"p"},"y":{"id":"r"},"x":{"id":"q"}},"v":[{"id":"s"}],"w":{"z":{"id":"t"}}}}', ["t", "s"], "recordMap"),
+    ('{"recordMap":{"w":{"x":{"id":"p"},"y":{"id":"r"},"x":{"id":"q"}}}}', ["q", "r"], "recordMap"),
 ]
 
 
