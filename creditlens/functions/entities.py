@@ -138,10 +138,18 @@ def entity_lookup(payload: str | Column, keys: tuple[str, ...] = ENVELOPE_KEYS)
 
 
 def number_text(d: Column) -> Column:
-    """Shortest decimal text of a double that reads back as the same value, never in exponent form."""
+    """Shortest decimal text that reads back as the same double, never in exponent form:
+    ``2.5``, ``12`` (not ``12.0``), ``0.0000001``, ``12345678.5``."""
     s = d.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(d.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(d.isNull(), F.lit(None)).when(s.contains("E"), plain).otherwise(s)
+
+    def plain(dec: str) -> Column:
+        text = d.try_cast(dec).cast("string")
+        return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+
+    expanded = (F.when(F.abs(d) >= F.lit(1e20), plain("decimal(38,0)"))
+                .when(F.abs(d) >= F.lit(1e-18), plain("decimal(38,18)"))
+                .otherwise(plain("decimal(38,37)")))
+    return F.when(d.isNull(), F.lit(None)).when(s.contains("E"), expanded).otherwise(F.regexp_replace(s, r"\.0$", ""))
 
 
 def _is_integer_kind(k: Column) -> Column:

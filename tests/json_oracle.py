@@ -86,8 +86,8 @@ def num_text(x):
     if "e" in r or "E" in r:
         from decimal import Decimal
         r = format(Decimal(r), "f")
-        if "." not in r:
-            r += ".0"
+    if "." in r:
+        r = r.rstrip("0").rstrip(".")
     return r
 
 

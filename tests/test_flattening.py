@@ -112,3 +112,11 @@ def test_long_form_walks_id_keyed_objects_and_deep_nesting(spark):
     got = sorted((r["entity_index"], r["column_name"], r["value"]) for r in R.flatten_entities(replies).collect())
     assert got == [(0, "by_u1", "1"), (0, "by_u2_x", "[1,2]"), (0, "id", "a"),
                    (1, "by_u3", "true"), (1, "d_e_f_g_h", "deep"), (1, "id", "b")]
+
+
+def test_number_text_is_shortest_without_exponent(spark):
+    from pyspark.sql import functions as F
+    from creditlens.functions.entities import number_text
+    values = [2.5, 12.0, 1e3, 1e-7, 12345678.5, 0.1 + 0.2, -3.25, 1e21, 0.0]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "d double").select(number_text(F.col("d"))).collect()]
+    assert got == ["2.5", "12", "1000", "0.0000001", "12345678.5", "0.30000000000000004", "-3.25", "1000000000000000000000", "0"]

@@ -48,7 +48,7 @@ def test_csv_round_trip_and_overwrite(spark, scratch):
     back = sorted(sinks.read_csv_export(spark, path).collect(), key=lambda r: int(r["i"]))
     assert [r["s"] for r in back] == values
     assert back[0]["tags"] == '["a,b"]'
-    assert back[0]["d"] == "10000000.0"
+    assert back[0]["d"] == "10000000"
 
 
 def test_archive_then_normalise_equals_normalise(spark, scratch, sf001):
