@@ -117,7 +117,7 @@ def index_entities(responses: DataFrame) -> DataFrame:
                     F.when(is_object(e), string_member(e, json_path(["id"]))).alias("entity_id"))
 
 
-def run_metadata(df: DataFrame) -> list[Column]:
+def run_metadata() -> list[Column]:
     """The metadata columns stamped on every row of a reply."""
     return [iso_utc_text("ingested_at").alias("ingested_at"), F.col("space_id"), F.col(START), F.col(END)]
 
@@ -125,13 +125,13 @@ def run_metadata(df: DataFrame) -> list[Column]:
 def fallback_rows(responses: DataFrame) -> DataFrame:
     """One metadata row with the untouched reply for every reply without entities."""
     r = with_entity_list(distinct_responses(responses)).where(F.size("records") == 0)
-    return r.select("response_id", *run_metadata(r), F.lit(-1).cast("long").alias("entity_index"),
+    return r.select("response_id", *run_metadata(), F.lit(-1).cast("long").alias("entity_index"),
                     F.col("payload").alias(RESPONSE_JSON))
 
 
 def with_run_metadata(responses: DataFrame) -> DataFrame:
     r = with_entity_list(distinct_responses(responses))
-    return r.select("response_id", *run_metadata(r),
+    return r.select("response_id", *run_metadata(),
                     F.greatest(F.size("records"), F.lit(1)).cast("long").alias("rows_stamped"))
 
 
