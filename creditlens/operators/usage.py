@@ -4,13 +4,15 @@ Every operator is a DataFrame -> DataFrame function built from Catalyst expressi
 filters and column pruning reach the Parquet scan and the work stays in whole-stage
 codegen.  Two shuffles dominate:
 
-* the first-delivery dedup, hash-partitioned on ``event_id`` (uniform keys, no skew);
+* the first-delivery dedup, an aggregation on ``event_id`` whose map-side step already
+  collapses each group of copies, so even a heavily redelivered event costs one row per task;
 * the billing aggregates, which use partial (map-side) aggregation, so a hot space or
   entity leaves each map task as a single partial row instead of skewing a reducer.
 
-Rankings use ``row_number`` with a ``<= limit`` filter; Spark turns that into a
-``WindowGroupLimit`` that trims every group to ``limit`` rows before the shuffle, which
-bounds the rows a hot group sends to one task.
+Top-N rankings use ``row_number`` with a ``<= N`` filter; Spark turns that into a
+``WindowGroupLimit`` that trims every group to N rows before the shuffle, which bounds the
+rows a hot group sends to one task.  Full rankings (``rank_all``) range-partition each group
+over many tasks and correct local positions with per-slice offsets.
 """
 
 from __future__ import annotations
