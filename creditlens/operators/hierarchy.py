@@ -2,10 +2,10 @@
 
 Depth comes from pointer jumping: every round each entity replaces its ancestor pointer with
 its ancestor's pointer and adds the distance, so a chain of depth D is resolved in log2(D)
-rounds of one equi-join each.  Subtree sums then move bottom-up one depth level at a time;
-each level joins only its own rows with the sums of the level below, so the total work is one
-pass over the entities.  Each round is saved with ``checkpoint()`` to keep plans short.
-No ancestor/descendant pairs are ever materialised.
+rounds of one equi-join each.  Subtree sums use the same doubling: partial sums move up to the
+2^r-th ancestor in round r (an aggregation by ancestor, so a container with very many children
+combines map-side).  Each round is saved with ``checkpoint()`` to keep plans short.  No
+ancestor/descendant pairs are ever materialised.
 """
 
 from __future__ import annotations
@@ -47,28 +47,28 @@ def entity_depths(entities: DataFrame) -> DataFrame:
     return nodes.join(cur.select("entity_id", F.col("dist").cast("int").alias("depth")), "entity_id")
 
 
+def subtree_sums(nodes: DataFrame, value_col: str) -> DataFrame:
+    """(entity_id, subtree) where subtree is the sum of ``value_col`` over the entity and all its
+    descendants, by doubling: after round r each entity holds the sum over its descendants less
+    than 2^r steps below it; each round adds those partial sums to the 2^r-th ancestors and
+    doubles the pointers, so log2(depth) rounds finish any chain."""
+    cur = nodes.select("entity_id", F.col("parent").alias("anc"), F.col(value_col).cast("double").alias("acc"))
+    while not cur.where(F.col("anc").isNotNull()).isEmpty():
+        lifted = (cur.where(F.col("anc").isNotNull())
+                  .groupBy(F.col("anc").alias("_to")).agg(F.sum("acc").alias("_add")))
+        jump = cur.select(F.col("entity_id").alias("_via"), F.col("anc").alias("_next"))
+        with_jump = cur.join(jump, F.col("anc") == F.col("_via"), "left")
+        nxt = with_jump.join(lifted, F.col("entity_id") == F.col("_to"), "left")
+        cur = nxt.select("entity_id", F.col("_next").alias("anc"),
+                         (F.col("acc") + F.coalesce(F.col("_add"), F.lit(0.0))).alias("acc")).checkpoint()
+    return cur.select("entity_id", F.col("acc").alias("subtree"))
+
+
 def usage_rollup_to_ancestors(events: DataFrame, entities: DataFrame) -> DataFrame:
     """Each entity's own usage and the usage of its whole subtree, with its depth."""
     depths = entity_depths(entities)
     nodes = (depths.join(own_usage(events), "entity_id", "left")
              .withColumn("own_usage", F.coalesce(F.col("_own"), F.lit(0.0))).drop("_own")).checkpoint()
-    max_depth = nodes.agg(F.max("depth")).first()[0]
-    if max_depth is None:
-        return nodes.select("entity_id", "space_id", "depth", "own_usage", F.col("own_usage").alias("subtree_usage"))
-    levels = []
-    below = None
-    for d in range(max_depth, -1, -1):
-        lvl = nodes.where(F.col("depth") == d)
-        if below is not None:
-            lvl = lvl.join(below, F.col("entity_id") == F.col("_child_parent"), "left").drop("_child_parent")
-        else:
-            lvl = lvl.withColumn("_children", F.lit(None).cast("double"))
-        lvl = lvl.withColumn("subtree_usage", F.col("own_usage") + F.coalesce(F.col("_children"), F.lit(0.0))).drop("_children")
-        lvl = lvl.checkpoint()
-        levels.append(lvl.select("entity_id", "space_id", "depth", "own_usage", "subtree_usage"))
-        below = (lvl.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("_child_parent"))
-                 .agg(F.sum("subtree_usage").alias("_children")))
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    sums = subtree_sums(nodes, "own_usage")
+    return nodes.join(sums, "entity_id").select("entity_id", "space_id", "depth", "own_usage",
+                                                F.col("subtree").alias("subtree_usage"))
