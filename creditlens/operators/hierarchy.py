@@ -17,6 +17,17 @@ from creditlens.operators import usage as U
 from creditlens.session import checkpoint_dir
 
 
+def _round_limit(n_entities: int) -> int:
+    """Doubling resolves any acyclic chain among ``n_entities`` within this many rounds."""
+    return max(1, int(n_entities).bit_length()) + 2
+
+
+def _next_round(rounds: int, limit: int) -> int:
+    if rounds >= limit:
+        raise ValueError("parent chains do not end: the entity catalog has a parent cycle")
+    return rounds + 1
+
+
 def own_usage(events: DataFrame) -> DataFrame:
     """Counted usage per entity id over all spaces, periods and tables."""
     ev = U.first_deliveries(events, ["entity_id", "amount"]).where(F.col("entity_id").isNotNull())
@@ -35,9 +46,12 @@ def entity_depths(entities: DataFrame) -> DataFrame:
                    .select("entity_id", "space_id", F.col("_pid").alias("parent")))
     top = base.where(F.col("parent_id").isNull()).select("entity_id", "space_id", F.lit(None).cast("string").alias("parent"))
     nodes = with_parent.unionByName(top).checkpoint()
+    limit = _round_limit(nodes.count())
     cur = nodes.select("entity_id", F.col("parent").alias("anc"),
                        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"))
+    rounds = 0
     while not cur.where(F.col("anc").isNotNull()).isEmpty():
+        rounds = _next_round(rounds, limit)
         done = cur.where(F.col("anc").isNull())
         b = cur.select(F.col("entity_id").alias("_b_id"), F.col("anc").alias("_b_anc"), F.col("dist").alias("_b_dist"))
         j = cur.where(F.col("anc").isNotNull()).join(b, F.col("anc") == F.col("_b_id"), "left")
@@ -53,7 +67,10 @@ def subtree_sums(nodes: DataFrame, value_col: str) -> DataFrame:
     than 2^r steps below it; each round adds those partial sums to the 2^r-th ancestors and
     doubles the pointers, so log2(depth) rounds finish any chain."""
     cur = nodes.select("entity_id", F.col("parent").alias("anc"), F.col(value_col).cast("double").alias("acc"))
+    limit = _round_limit(nodes.count())
+    rounds = 0
     while not cur.where(F.col("anc").isNotNull()).isEmpty():
+        rounds = _next_round(rounds, limit)
         lifted = (cur.where(F.col("anc").isNotNull())
                   .groupBy(F.col("anc").alias("_to")).agg(F.sum("acc").alias("_add")))
         jump = cur.select(F.col("entity_id").alias("_via"), F.col("anc").alias("_next"))

@@ -32,3 +32,10 @@ def test_depths_and_subtree_sums_match_brute_force(spark):
             want[x] += own[k]
             x = valid(parents[x])
     assert got == want
+
+
+def test_parent_cycle_is_reported(spark):
+    import pytest
+    ents = spark.createDataFrame([("a", "s", "b"), ("b", "s", "a")], "entity_id string, space_id string, parent_id string")
+    with pytest.raises(ValueError):
+        entity_depths(ents)
