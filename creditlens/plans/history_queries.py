@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import snapshots as S
+from creditlens.operators import usage as U
 from creditlens.session import configure
+from creditlens.plans.usage_queries import TOP_ENTITIES_BY_USAGE_SQL
 from creditlens.sources import tables as T
 
 
@@ -51,6 +53,14 @@ def history_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.history_fallback_rate(T.usage_history(spark, data_dir))
 
 
+def top_list_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the service's latest stored top-500 workflow list of each space and period agrees
+    with the list computed from metered usage (sizes, common ids, Jaccard similarity)."""
+    configure(spark)
+    computed = U.top_workflow_entities(T.usage_events(spark, data_dir), limit=500)
+    return S.top_list_agreement(T.usage_history(spark, data_dir), computed)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the same tables, for tests.
 
@@ -61,6 +71,7 @@ FROM usage_history GROUP BY ALL
 """
 
 _DISTINCT_HISTORY = "(SELECT DISTINCT * FROM usage_history)"
+_TOP_SQL = TOP_ENTITIES_BY_USAGE_SQL
 
 LATEST_SNAPSHOT_SQL = f"""
 WITH h AS {_DISTINCT_HISTORY},
@@ -144,3 +155,19 @@ SELECT space_id, count(*) AS snapshots, count(*) FILTER (WHERE is_fallback) AS f
   count(*) FILTER (WHERE is_fallback) / count(*) AS fallback_share
 FROM snaps GROUP BY ALL
 """
+
+TOP_LIST_AGREEMENT_SQL = f"""
+WITH latest AS ({LATEST_SNAPSHOT_SQL}),
+stored AS (SELECT DISTINCT space_id, service_period_start_ms, id AS entity_id FROM latest WHERE entity_index >= 0 AND id IS NOT NULL),
+computed AS (SELECT DISTINCT space_id, service_period_start_ms, entity_id FROM ({_TOP_SQL})),
+j AS (
+  SELECT coalesce(s.space_id, c.space_id) AS space_id, coalesce(s.service_period_start_ms, c.service_period_start_ms) AS service_period_start_ms,
+    s.entity_id IS NOT NULL AS in_s, c.entity_id IS NOT NULL AS in_c
+  FROM stored s FULL OUTER JOIN computed c
+    ON s.space_id = c.space_id AND s.service_period_start_ms = c.service_period_start_ms AND s.entity_id = c.entity_id
+)
+SELECT space_id, service_period_start_ms, count(*) FILTER (WHERE in_s) AS stored_entities,
+  count(*) FILTER (WHERE in_c) AS computed_entities, count(*) FILTER (WHERE in_s AND in_c) AS common_entities,
+  count(*) FILTER (WHERE in_s AND in_c) / count(*) AS jaccard
+FROM j GROUP BY ALL
+"""
