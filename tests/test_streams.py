@@ -137,3 +137,18 @@ def test_period_close_over_several_batches_emits_each_period_once(spark, scratch
     got = US.read_closed_periods(spark, target)
     assert got.count() == got.select("space_id", "service_period_start_ms").distinct().count()
     assert_same_rows(got, odd_dir, STREAM_PERIOD_CLOSE_SQL)
+
+
+def test_reply_ingest_with_dedup_horizon(spark, scratch, sf001):
+    replies = T.usage_responses(spark, sf001)
+    stage, landing = os.path.join(scratch, "stage"), os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _land(replies.unionByName(replies.limit(5)), stage, 2, "ingested_at")
+    target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _move_in(stage, landing, sorted(os.listdir(stage)))
+    q = RS.start_ingest_stream(spark, landing, target, ckpt, dedup_horizon="400 days")
+    q.awaitTermination()
+    assert q.exception() is None
+    got = RS.read_ingested_rows(spark, target)
+    want = R.responses_to_rows(replies)
+    assert got.count() == want.count() and got.select(*want.columns).exceptAll(want).count() == 0
