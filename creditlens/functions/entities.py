@@ -39,6 +39,21 @@ def json_path(keys) -> str:
     return "$" + "".join(parts)
 
 
+def member(v: Column, keys) -> Column:
+    """The VARIANT found by following ``keys`` through nested objects (NULL when absent).
+
+    Keys are addressed with a quoted path; a key holding both kinds of quote cannot be written
+    in a path, so such paths walk the objects as maps instead.
+    """
+    keys = tuple(keys)
+    if not any("'" in k and '"' in k for k in keys):
+        return F.try_variant_get(v, json_path(keys), "variant")
+    cur = v
+    for k in keys:
+        cur = F.try_element_at(F.try_variant_get(cur, "$", "map<string,variant>"), F.lit(k))
+    return cur
+
+
 def as_array(v: Column, path: str = "$") -> Column:
     """The value at ``path`` as array<variant> when it is a JSON array, else NULL."""
     return F.try_variant_get(v, path, "array<variant>")

@@ -21,6 +21,7 @@ from creditlens.functions.entities import (
     is_object,
     json_path,
     leaf_kind,
+    member,
     string_member,
     typed_value,
     value_text,
@@ -300,7 +301,7 @@ def flatten_entities(responses: DataFrame, columns: Sequence[EntityColumn] | Non
     else:
         e = F.col("entity")
         cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"),
-                                   F.try_variant_get(e, json_path(c.path), "variant").alias("_leaf"))
+                                   member(e, c.path).alias("_leaf"))
                           for c in columns])
         x = objs.select("response_id", "entity_index", F.inline(cells))
     x = x.select("response_id", "entity_index", "column_name", value_text(F.col("_leaf")).alias("value"))
@@ -362,7 +363,7 @@ def responses_to_rows(responses: DataFrame, columns: Sequence[EntityColumn] | No
     cols = [iso_utc_text("ingested_at").alias("ingested_at"), F.col("space_id"), F.col(START), F.col(END),
             F.col("entity_index")]
     for c in sorted(columns, key=lambda c: c.name):
-        cols.append(typed_value(F.try_variant_get(e, json_path(c.path), "variant"), c.spark_type)
+        cols.append(typed_value(member(e, c.path), c.spark_type)
                     .cast(c.output_type).alias(c.name))
     cols.append(F.when(F.col("entity_index") < 0, F.col("payload")).alias(RESPONSE_JSON))
     return x.select(*cols)

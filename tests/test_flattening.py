@@ -120,3 +120,13 @@ def test_number_text_is_shortest_without_exponent(spark):
     values = [2.5, 12.0, 1e3, 1e-7, 12345678.5, 0.1 + 0.2, -3.25, 1e21, 0.0]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "d double").select(number_text(F.col("d"))).collect()]
     assert got == ["2.5", "12", "1000", "0.0000001", "12345678.5", "0.30000000000000004", "-3.25", "1000000000000000000000", "0"]
+
+
+def test_keys_with_quotes_and_brackets(spark):
+    import json
+    keys = {"it's": 1, "a]b": 2, 'q"x': 3, "both'\"": 4}
+    entities = json.dumps([keys])
+    df, rows = _normalise(spark, entities)
+    assert {c: rows[0][c] for c in entity_columns(df)} == keys
+    got = sorted((r["column_name"], r["value"]) for r in R.flatten_entities(_replies(spark, entities)).collect())
+    assert got == sorted((k, str(v)) for k, v in keys.items())
