@@ -39,7 +39,11 @@ def discovered_schema(responses: DataFrame) -> list[R.EntityColumn]:
     if collisions:
         named = ", ".join(f"{c['name_a']!r} / {c['name_b']!r} -> {c['column_name']!r}" for c in collisions)
         raise ColumnCollisionError(f"entity paths collide in flat columns: {named}")
-    return R.discovered_columns(R.schema_paths(responses, obs).collect())
+    columns = R.discovered_columns(R.schema_paths(responses, obs).collect())
+    unnamed = [c.path for c in columns if not c.name.strip()]
+    if unnamed:
+        raise ColumnCollisionError(f"entity paths give an empty column name: {unnamed[:5]}")
+    return columns
 
 
 def _target(path: str | None) -> str | None:

@@ -79,7 +79,7 @@ def test_metadata_overwrites_entity_members(spark):
     assert rows[0]["space_id"] == "space-run" and rows[0]["entity_index"] == 0
 
 
-@pytest.mark.parametrize("entities", ['[{"a":{"b":1},"a_b":2}]', '[{"id":1,"ID":2}]', '[{"response_json":1}]'])
+@pytest.mark.parametrize("entities", ['[{"a":{"b":1},"a_b":2}]', '[{"id":1,"ID":2}]', '[{"response_json":1}]', '[{"":1}]'])
 def test_collisions_stop_early(spark, entities):
     with pytest.raises(I.ColumnCollisionError):
         I.discovered_schema(_replies(spark, entities))
