@@ -1,7 +1,7 @@
 """Run one query over a data folder and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m creditlens \\
-        top_entities_by_usage /data/usage /out/top_entities
+    spark-submit --py-files creditlens.zip --conf spark.checkpoint.dir=<shared folder> \\
+        creditlens/__main__.py top_entities_by_usage /data/usage /out/top_entities
 
 ``python -m creditlens --list`` prints the query names.
 """
