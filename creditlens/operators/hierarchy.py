@@ -61,13 +61,13 @@ def entity_depths(entities: DataFrame) -> DataFrame:
     return nodes.join(cur.select("entity_id", F.col("dist").cast("int").alias("depth")), "entity_id")
 
 
-def subtree_sums(nodes: DataFrame, value_col: str) -> DataFrame:
+def subtree_sums(nodes: DataFrame, value_col: str, *, n_entities: int | None = None) -> DataFrame:
     """(entity_id, subtree) where subtree is the sum of ``value_col`` over the entity and all its
     descendants, by doubling: after round r each entity holds the sum over its descendants less
     than 2^r steps below it; each round adds those partial sums to the 2^r-th ancestors and
     doubles the pointers, so log2(depth) rounds finish any chain."""
     cur = nodes.select("entity_id", F.col("parent").alias("anc"), F.col(value_col).cast("double").alias("acc"))
-    limit = _round_limit(nodes.count())
+    limit = _round_limit(nodes.count() if n_entities is None else n_entities)
     rounds = 0
     while not cur.where(F.col("anc").isNotNull()).isEmpty():
         rounds = _next_round(rounds, limit)
@@ -86,6 +86,6 @@ def usage_rollup_to_ancestors(events: DataFrame, entities: DataFrame) -> DataFra
     depths = entity_depths(entities)
     nodes = (depths.join(own_usage(events), "entity_id", "left")
              .withColumn("own_usage", F.coalesce(F.col("_own"), F.lit(0.0))).drop("_own")).checkpoint()
-    sums = subtree_sums(nodes, "own_usage")
+    sums = subtree_sums(nodes, "own_usage", n_entities=entities.count())
     return nodes.join(sums, "entity_id").select("entity_id", "space_id", "depth", "own_usage",
                                                 F.col("subtree").alias("subtree_usage"))
