@@ -21,12 +21,14 @@ class ColumnCollisionError(ValueError):
 
 @dataclass(frozen=True)
 class IngestTargets:
-    """Where one run writes; a blank target skips that sink."""
+    """Where one run writes; a blank target skips that sink.  The history table is a folder
+    (``table_path``) or a table of the session catalog (``table_name``)."""
 
     csv_path: str | None = None
     table_path: str | None = None
     raw_path: str | None = None
     table_format: str = "parquet"
+    table_name: str | None = None
 
 
 def discovered_schema(responses: DataFrame) -> list[R.EntityColumn]:
@@ -73,6 +75,8 @@ def run_ingest(responses: DataFrame, targets: IngestTargets, *, columns: list[R.
         sinks.export_csv(rows, csv_path)
     if table_path:
         sinks.append_table(rows, table_path, fmt=targets.table_format)
+    if _target(targets.table_name):
+        sinks.append_catalog_table(rows, targets.table_name.strip(), fmt=targets.table_format)
     if raw_path:
         sinks.archive_raw(replies, raw_path)
     checkpoint_dir(rows.sparkSession)

@@ -126,3 +126,17 @@ def test_landed_replies_whole_files_and_lines(spark, scratch):
     assert sorted(r["id"] for r in rows_b) == ["b", "c", "d"]
     assert {r["service_period_start_ms"] for r in rows_a + rows_b} == {1708560000000}
     assert {r["ingested_at"] for r in rows_a} == {"2024-03-05T08:00:00+00:00"}
+
+
+def test_catalog_table_append_evolves_schema(spark):
+    import uuid
+    name = f"history_{uuid.uuid4().hex[:8]}"
+    assert sinks.append_catalog_table(spark.createDataFrame([], "k bigint, a string"), name) is False
+    assert not spark.catalog.tableExists(name)
+    sinks.append_catalog_table(spark.createDataFrame([(1, "x")], "k bigint, a string"), name)
+    sinks.append_catalog_table(spark.createDataFrame([(2, 2.5)], "k bigint, b double"), name)
+    sinks.append_catalog_table(spark.createDataFrame([(1, "x")], "k bigint, a string"), name)
+    rows = sorted((r["k"], r["a"], r["b"]) for r in spark.table(name).collect())
+    assert rows == [(1, "x", None), (1, "x", None), (2, None, 2.5)]
+    with pytest.raises(sinks.SchemaChangeError):
+        sinks.append_catalog_table(spark.createDataFrame([(1.5,)], "k double"), name)
