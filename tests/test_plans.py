@@ -25,15 +25,26 @@ def test_scope_filter_is_pushed_into_scan(spark, sf001):
     assert pushed and "GreaterThanOrEqual(ts" in pushed[0] and "EqualTo(entity_table,workflow)" in pushed[0]
 
 
-def test_top_list_is_trimmed_before_the_shuffle(spark, sf001):
+@pytest.mark.parametrize("fn", [uq.top_entities_by_usage, uq.top_entities_all_tables, uq.top_spaces_by_usage,
+                                iq.backfill_top_entities])
+def test_top_lists_are_trimmed_before_the_shuffle(spark, sf001, fn):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        p = plan(uq.top_entities_by_usage(spark, sf001))
+        p = plan(fn(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
+def test_first_delivery_dedup_combines_map_side(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = plan(uq.usage_by_entity(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "partial_min_by" in p
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     p = plan(uq.usage_by_entity(spark, sf001))
     schemas = [line for line in p.splitlines() if line.startswith("ReadSchema")]
