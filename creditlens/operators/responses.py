@@ -101,13 +101,17 @@ def gather_record_map(responses: DataFrame) -> DataFrame:
 def exploded_entities(responses: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
     """One row per list element (``entity_index`` from 0), or one row with -1 when the list is empty.
 
-    Adds ``entity`` (variant, NULL on the -1 row) next to the columns in ``keep``.
+    Adds ``entity`` (variant, NULL on the -1 row) and ``fallback_text`` (the reply text on the
+    -1 row, NULL otherwise) next to the columns in ``keep``.  The reply text is reduced to
+    ``fallback_text`` before the explode, so entity rows never carry a copy of the whole reply.
     """
     r = with_entity_list(responses)
-    x = r.select(*keep, "response_id", "payload", F.posexplode_outer("records").alias("_pos", "_rec"))
-    return x.select(*keep, "response_id", "payload",
+    r = r.withColumn("_fallback_text", F.when(F.size("records") == 0, F.col("payload")))
+    x = r.select(*keep, "response_id", "_fallback_text", F.posexplode_outer("records").alias("_pos", "_rec"))
+    return x.select(*keep, "response_id",
                     F.coalesce(F.col("_pos"), F.lit(-1)).cast("long").alias("entity_index"),
-                    F.col("_rec.record").alias("entity"))
+                    F.col("_rec.record").alias("entity"),
+                    F.col("_fallback_text").alias("fallback_text"))
 
 
 def index_entities(responses: DataFrame) -> DataFrame:
@@ -365,7 +369,7 @@ def responses_to_rows(responses: DataFrame, columns: Sequence[EntityColumn] | No
     for c in sorted(columns, key=lambda c: c.name):
         cols.append(typed_value(member(e, c.path), c.spark_type)
                     .cast(c.output_type).alias(c.name))
-    cols.append(F.when(F.col("entity_index") < 0, F.col("payload")).alias(RESPONSE_JSON))
+    cols.append(F.col("fallback_text").alias(RESPONSE_JSON))
     return x.select(*cols)
 
 
