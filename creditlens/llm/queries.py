@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import mixing, passages, simhash, vectors
+from creditlens.llm import language, mixing, passages, simhash, vectors
+from creditlens.llm.pieces import sampled_pieces as encode_sampled
 from creditlens.llm.quality import quality_scores
 from creditlens.llm.token_counts import token_counts as count_tokens
 from creditlens.llm.toxicity import toxicity_scores
@@ -74,3 +75,13 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is good text: doc_id, held_out, score, predicted."""
     return _scored(spark, data_dir, quality_scores, GOOD_ENOUGH)
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, which decodes to its text: doc_id, pieces, lossless."""
+    return encode_sampled(load_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page: page_id, lang, probability, declared."""
+    return language.page_languages(load_table(spark, data_dir, "pages"), load_table(spark, data_dir, "documents"))
