@@ -19,6 +19,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a working table under the shared checkpoint folder and read back.
 
     Later steps read the table instead of repeating the work, also after executors are lost.
+    A join with a saved table also lets Spark split a hot key, which it can't while the other
+    side of the join is being aggregated by that key.
     """
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -53,8 +55,8 @@ def meeting_groups(rows: DataFrame, cell: Sequence[str], item: str, block_rows:
     that size by the hash of ``item``, and each part is copied to the groups (lo, hi) that pair it
     with every part of the cell, itself included.  No task then holds more than two parts.
     """
-    large = (rows.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > block_rows)
-             .select(*cell, F.ceil(F.col("_rows") / block_rows).cast("int").alias("_parts")))
+    large = saved(rows.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > block_rows)
+                  .select(*cell, F.ceil(F.col("_rows") / block_rows).cast("int").alias("_parts")), "large-cells")
     parts = F.coalesce(F.col("_parts"), F.lit(1))
     dealt = (rows.join(large, list(cell), "left")
              .withColumn("part", F.pmod(F.xxhash64(item), parts).cast("int"))

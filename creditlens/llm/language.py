@@ -81,7 +81,7 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_share: float = 0.1, s
     read = saved(read.select("*", *[(F.exp(F.col("text")[k]) / total).alias(f"p{k}") for k in each]), "page-evidence")
 
     def sums(by: str, name: str) -> DataFrame:
-        return read.groupBy(by).agg(F.array(*[F.sum(f"p{k}") for k in each]).alias(name))
+        return saved(read.groupBy(by).agg(F.array(*[F.sum(f"p{k}") for k in each]).alias(name)), name)
 
     def smoothed(own: str, wider: list[Column]) -> list[Column]:
         """Shares of a level without the page itself, leaning on the wider level's where pages are few."""

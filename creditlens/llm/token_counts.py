@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.llm.common import saved
+
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 WORDS_KEPT = 500_000
 STRETCH = re.compile(" *[^ ]+| +$")
@@ -104,4 +106,4 @@ def token_counts(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     counted = misses.mapInPandas(_encoded(model, tokenizer_file.rpartition(".")[2]), "digest binary, n_tokens long")
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
     sizes = texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
-    return sizes.join(stored_counts(spark, cache, version), "digest").select("doc_id", "n_bytes", "n_tokens")
+    return sizes.join(saved(stored_counts(spark, cache, version), "counts"), "digest").select("doc_id", "n_bytes", "n_tokens")
