@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STEP = np.uint64(0x100000001B3)
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 SPACE = "▁"  # how pieces write a space
 LITERAL = 0x10FFFF  # stands for that sign itself where a text has it; no piece holds it
 
