@@ -152,19 +152,48 @@ def entity_lookup(payload: str | Column, keys: tuple[str, ...] = ENVELOPE_KEYS)
     return F.struct(rule.alias("rule"), records.alias("records"))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _shortest_digits(size: Column) -> Column:
+    """A positive double in exponent form with the fewest digits that read back as the same value.
+
+    That takes 15 to 17 significant digits, zeros at the end included, or fewer below the normal range.
+    """
+    def same(text: Column) -> Column:
+        return F.when(text.try_cast("double") == size, text)
+
+    def digits(n: int) -> Column:
+        return same(F.format_string(f"%.{n - 1}e", size))
+
+    # Spark rounds its own 17 digits to 16, which can go the wrong way from a 5: cutting the last one covers that.
+    full = F.format_string("%.16e", size)
+    return F.when(size < 2.3e-308, F.coalesce(*map(digits, range(1, 18)))).otherwise(
+        F.coalesce(digits(15), digits(16), same(F.regexp_replace(full, r"\de", "e")), full))
+
+
+def _plain(short: Column) -> Column:
+    """Exponent form without the exponent and without zeros at the end."""
+    figures = F.regexp_replace(F.regexp_replace(F.substring_index(short, "e", 1), r"\.", ""), "0+$", "")
+    point = F.substring_index(short, "e", -1).cast("int") + 1  # figures before the decimal point
+    return _once(F.struct(figures.alias("f"), point.alias("p")), lambda x: (
+        F.when(x["p"] >= F.length(x["f"]), F.rpad(x["f"], x["p"], "0"))
+        .when(x["p"] > 0, F.concat(F.substring(x["f"], F.lit(1), x["p"]), F.lit("."), F.substring(x["f"], x["p"] + 1, F.length(x["f"]))))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -x["p"]), x["f"]))))
+
+
 def number_text(d: Column) -> Column:
     """Shortest decimal text that reads back as the same double, never in exponent form:
-    ``2.5``, ``12`` (not ``12.0``), ``0.0000001``, ``12345678.5``."""
-    s = d.cast("string")
-
-    def plain(dec: str) -> Column:
-        text = d.try_cast(dec).cast("string")
-        return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    ``2.5``, ``12`` (not ``12.0``), ``0.0000001``, ``12345678.5``.
 
-    expanded = (F.when(F.abs(d) >= F.lit(1e20), plain("decimal(38,0)"))
-                .when(F.abs(d) >= F.lit(1e-18), plain("decimal(38,18)"))
-                .otherwise(plain("decimal(38,37)")))
-    return F.when(d.isNull(), F.lit(None)).when(s.contains("E"), expanded).otherwise(F.regexp_replace(s, r"\.0$", ""))
+    Up to 15 digits Spark's own text is the shortest; only other values are worked out.
+    """
+    usual = d.cast("string")
+    is_short = ~usual.contains("E") & (F.length(usual) <= 16) | F.isnan(d) | usual.contains("Inf")
+    worked_out = F.concat(F.when(d < 0, "-").otherwise(""), _once(_once(F.abs(d), _shortest_digits), _plain))
+    return F.when(d.isNull(), F.lit(None)).when(is_short, F.regexp_replace(usual, r"\.0$", "")).otherwise(worked_out)
 
 
 def _is_integer_kind(k: Column) -> Column:

@@ -122,18 +122,15 @@ def period_of_instant(instant, anchor_day: int = ANCHOR_DAY):
     Used for request parameters, so that filters compare the raw ``ts`` column with literal
     bounds and are pushed into the Parquet scan.  A naive instant is taken as UTC.
     """
-    from datetime import datetime, timezone
+    from datetime import datetime, timedelta, timezone
 
     _check_anchor(anchor_day)
-    if instant.tzinfo is None:
-        instant = instant.replace(tzinfo=timezone.utc)
-    u = instant.astimezone(timezone.utc)
-    year, month = u.year, u.month
-    if u.day < anchor_day:
-        year, month = (year - 1, 12) if month == 1 else (year, month - 1)
-    start = datetime(year, month, anchor_day, tzinfo=timezone.utc)
-    end = datetime(year + 1, 1, anchor_day, tzinfo=timezone.utc) if month == 12 else datetime(year, month + 1, anchor_day, tzinfo=timezone.utc)
-    return start, end
+    utc = instant.replace(tzinfo=timezone.utc) if instant.tzinfo is None else instant.astimezone(timezone.utc)
+    # Moved back by the anchor's days, periods are calendar months.
+    shift = timedelta(days=anchor_day - 1)
+    first = datetime.combine((utc - shift).date().replace(day=1), datetime.min.time(), timezone.utc)
+    following = (first + timedelta(days=31)).replace(day=1)
+    return first + shift, following + shift
 
 
 def to_epoch_ms(dt) -> int:

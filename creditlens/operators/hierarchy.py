@@ -74,7 +74,8 @@ def subtree_sums(nodes: DataFrame, value_col: str, *, n_entities: int | None = N
         lifted = (cur.where(F.col("anc").isNotNull())
                   .groupBy(F.col("anc").alias("_to")).agg(F.sum("acc").alias("_add")))
         jump = cur.select(F.col("entity_id").alias("_via"), F.col("anc").alias("_next"))
-        with_jump = cur.join(jump, F.col("anc") == F.col("_via"), "left")
+        done = cur.where(F.col("anc").isNull()).withColumns({"_via": F.lit(None).cast("string"), "_next": F.lit(None).cast("string")})
+        with_jump = cur.where(F.col("anc").isNotNull()).join(jump, F.col("anc") == F.col("_via"), "left").unionByName(done)
         nxt = with_jump.join(lifted, F.col("entity_id") == F.col("_to"), "left")
         cur = nxt.select("entity_id", F.col("_next").alias("anc"),
                          (F.col("acc") + F.coalesce(F.col("_add"), F.lit(0.0))).alias("acc")).checkpoint()

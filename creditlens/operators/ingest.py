@@ -15,10 +15,6 @@ from creditlens.sources import sinks
 START, END = R.START, R.END
 
 
-class ColumnCollisionError(ValueError):
-    """Two leaf paths (or a leaf and ``response_json``) would share one flat column."""
-
-
 @dataclass(frozen=True)
 class IngestTargets:
     """Where one run writes; a blank target skips that sink.  The history table is a folder
@@ -31,23 +27,6 @@ class IngestTargets:
     table_name: str | None = None
 
 
-def discovered_schema(responses: DataFrame) -> list[R.EntityColumn]:
-    """Entity columns for a batch of replies, after checking that no two paths collide.
-
-    Only schema-sized metadata (column names, paths and types) reaches the driver.
-    """
-    obs = R.reply_leaves(responses)
-    collisions = R.detect_column_collisions(responses, obs).limit(20).collect()
-    if collisions:
-        named = ", ".join(f"{c['name_a']!r} / {c['name_b']!r} -> {c['column_name']!r}" for c in collisions)
-        raise ColumnCollisionError(f"entity paths collide in flat columns: {named}")
-    columns = R.discovered_columns(R.schema_paths(responses, obs).collect())
-    unnamed = [c.path for c in columns if not c.name.strip()]
-    if unnamed:
-        raise ColumnCollisionError(f"entity paths give an empty column name: {unnamed[:5]}")
-    return columns
-
-
 def _target(path: str | None) -> str | None:
     """A sink target, or None when it is missing or blank."""
     return path.strip() if path and path.strip() else None
@@ -69,7 +48,7 @@ def run_ingest(responses: DataFrame, targets: IngestTargets, *, columns: list[R.
     """
     csv_path, table_path, raw_path = (_target(t) for t in (targets.csv_path, targets.table_path, targets.raw_path))
     replies = R.distinct_responses(responses)
-    cols = columns if columns is not None else discovered_schema(replies)
+    cols = columns if columns is not None else R.discovered_schema(replies)
     rows = R.responses_to_rows(replies, cols, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
     if csv_path:
         sinks.export_csv(rows, csv_path)

@@ -27,7 +27,7 @@ from creditlens.functions.entities import (
     value_text,
 )
 from creditlens.functions.periods import iso_utc_text
-from creditlens.session import checkpoint_dir
+from creditlens.session import checkpoint_dir, configure
 
 START = "service_period_start_ms"
 END = "service_period_end_ms"
@@ -75,6 +75,7 @@ def with_entity_list(responses: DataFrame, keys: tuple[str, ...] = ENVELOPE_KEYS
     """Add ``rule`` and ``records`` (array<struct<bucket, record variant>>) to each reply.
 
     ``keys`` are the envelope keys tried in order before ``recordMap``."""
+    configure(responses.sparkSession)
     lk = entity_lookup("payload", keys)
     return (responses.withColumn("_lookup", lk)
             .withColumn("rule", F.col("_lookup.rule"))
@@ -350,6 +351,27 @@ def discovered_columns(schema_rows) -> list[EntityColumn]:
     return sorted(out, key=lambda c: c.name)
 
 
+class ColumnCollisionError(ValueError):
+    """Two leaf paths (or a leaf and ``response_json``) would share one flat column."""
+
+
+def discovered_schema(responses: DataFrame) -> list[EntityColumn]:
+    """Entity columns for a batch of replies, after checking that no two paths collide.
+
+    Only schema-sized metadata (column names, paths and types) reaches the driver.
+    """
+    obs = reply_leaves(responses)
+    collisions = detect_column_collisions(responses, obs).limit(20).collect()
+    if collisions:
+        named = ", ".join(f"{c['name_a']!r} / {c['name_b']!r} -> {c['column_name']!r}" for c in collisions)
+        raise ColumnCollisionError(f"entity paths collide in flat columns: {named}")
+    columns = discovered_columns(schema_paths(responses, obs).collect())
+    unnamed = [c.path for c in columns if not c.name.strip()]
+    if unnamed:
+        raise ColumnCollisionError(f"entity paths give an empty column name: {unnamed[:5]}")
+    return columns
+
+
 def responses_to_rows(responses: DataFrame, columns: Sequence[EntityColumn] | None = HISTORY_SCHEMA, *,
                       dedup: bool = True) -> DataFrame:
     """Flat snapshot rows: run metadata, entity columns sorted by name, ``response_json``.
@@ -358,10 +380,11 @@ def responses_to_rows(responses: DataFrame, columns: Sequence[EntityColumn] | No
     untouched in ``response_json``) when no entity was found.  Narrow: no shuffle beyond the
     optional reply dedup.  ``columns=None`` discovers the columns from the batch (schema-sized
     metadata only reaches the driver); streams must pass a fixed list.
+    Paths that would share a column stop it with ``ColumnCollisionError``.
     """
     src = distinct_responses(responses) if dedup else responses
     if columns is None:
-        columns = discovered_columns(schema_paths(src).collect())
+        columns = discovered_schema(src)
     x = exploded_entities(src, keep=("space_id", "ingested_at", START, END))
     e = F.col("entity")
     cols = [iso_utc_text("ingested_at").alias("ingested_at"), F.col("space_id"), F.col(START), F.col(END),

@@ -31,6 +31,7 @@ from creditlens.functions.periods import (
     previous_period_start_ms,
     utc_date,
 )
+from creditlens.session import saved
 
 START = "service_period_start_ms"
 END = "service_period_end_ms"
@@ -134,13 +135,15 @@ def rank_all(df: DataFrame, partition_cols: Sequence[str], value_col: str, key_c
     spread over consecutive partitions.  Each (partition, group) slice is numbered locally (and,
     with ``running_col``, summed cumulatively); one row per slice then gives the counts and sums
     of all earlier slices of the same group, which are added back through an equi-join.  The
-    slice table has one row per group and partition boundary, so it stays small.
+    slice table has one row per group and partition boundary, so it stays small.  The slices are
+    saved first: Spark picks range bounds anew each time a plan runs, and both uses of a slice
+    must agree on its rows.
     ``group_total_name`` adds the group's sum of ``running_col``.
     """
     groups = list(partition_cols)
     rounded = F.round(F.col(value_col), ORDER_DECIMALS)
     keyed = df.withColumn("_ord", -rounded if descending else rounded)
-    x = keyed.repartitionByRange(*[F.col(c) for c in groups], F.col("_ord"), F.col(key_col)).withColumn("_pid", F.spark_partition_id())
+    x = saved(keyed.repartitionByRange(*[F.col(c) for c in groups], F.col("_ord"), F.col(key_col)).withColumn("_pid", F.spark_partition_id()), "ranked-slices")
     w = Window.partitionBy("_pid", *groups).orderBy("_ord", key_col)
     local = x.withColumn("_lrn", F.row_number().over(w))
     slice_aggs = [F.count(F.lit(1)).alias("_n")]

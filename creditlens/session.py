@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -77,3 +78,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of one job."""
     return os.path.join(checkpoint_dir(spark), "creditlens", f"{name}-{uuid.uuid4().hex}")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a working table under the shared checkpoint folder and read back.
+
+    Later steps read the table instead of repeating the work, also after executors are lost.
+    A join with a saved table also lets Spark split a hot key, which it can't while the other
+    side of the join is being aggregated by that key.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_missing_table(error: AnalysisException) -> bool:
+    """Whether reading failed only because nothing has been written to the folder yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

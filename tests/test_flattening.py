@@ -1,8 +1,8 @@
 """Column discovery and flattening on hand-written entity lists (made up for the test)."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from creditlens.operators import ingest as I
 from creditlens.operators import responses as R
 from creditlens.session import configure
 
@@ -18,7 +18,7 @@ def _replies(spark, entities_json: str):
 
 def _normalise(spark, entities_json):
     replies = _replies(spark, entities_json)
-    cols = I.discovered_schema(replies)
+    cols = R.discovered_schema(replies)
     df = R.responses_to_rows(replies, cols)
     return df, [r.asDict() for r in df.orderBy("entity_index").collect()]
 
@@ -81,8 +81,8 @@ def test_metadata_overwrites_entity_members(spark):
 
 @pytest.mark.parametrize("entities", ['[{"a":{"b":1},"a_b":2}]', '[{"id":1,"ID":2}]', '[{"response_json":1}]', '[{"":1}]'])
 def test_collisions_stop_early(spark, entities):
-    with pytest.raises(I.ColumnCollisionError):
-        I.discovered_schema(_replies(spark, entities))
+    with pytest.raises(R.ColumnCollisionError):
+        R.discovered_schema(_replies(spark, entities))
 
 
 def test_collision_report_names_both_paths(spark):
@@ -130,3 +130,19 @@ def test_keys_with_quotes_and_brackets(spark):
     assert {c: rows[0][c] for c in entity_columns(df)} == keys
     got = sorted((r["column_name"], r["value"]) for r in R.flatten_entities(_replies(spark, entities)).collect())
     assert got == sorted((k, str(v)) for k, v in keys.items())
+
+
+def test_number_text_matches_the_shortest_form_over_the_whole_range(spark):
+    import random
+    import struct
+    from decimal import Decimal
+
+    from creditlens.functions.entities import number_text
+
+    draw = random.Random(11)
+    values = [struct.unpack("<d", draw.randbytes(8))[0] for _ in range(5000)]
+    values = [v for v in values if v == v and abs(v) != float("inf")] + [draw.random() * 10 ** draw.randint(-6, 22) for _ in range(5000)]
+    values += [0.0003333333333333333, 1e40, 1.5e-40, 8.41e21, 5e-324, 0.1, 123456789012345680.0, 1.7976931348623157e308]
+    got = spark.createDataFrame([(v,) for v in values], "d double").select("d", number_text(F.col("d")).alias("t")).collect()
+    wrong = [(r["d"], r["t"]) for r in got if float(r["t"]) != r["d"] or len(Decimal(r["t"]).normalize().as_tuple().digits) > len(Decimal(repr(r["d"])).normalize().as_tuple().digits) or "E" in r["t"]]
+    assert not wrong, wrong[:5]

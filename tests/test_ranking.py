@@ -1,8 +1,15 @@
 """Ranking helpers: a group bigger than one partition is ranked across many tasks, exactly."""
 
+import os
+
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from creditlens.functions.periods import with_billing_period
 from creditlens.operators.usage import rank_all, rank_within
+from creditlens.plans.usage_queries import usage_by_user
+from creditlens.sources.tables import usage_events
 
 
 def test_rank_all_spreads_a_hot_group_and_matches_a_plain_window(spark):
@@ -54,3 +61,18 @@ def test_rank_all_with_adaptive_coalescing(spark):
     for r in hot_sorted:
         running += r["v"]
         assert abs(r["run"] - running) < 1e-6
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_user_ranks_keep_every_row_over_many_partitions(spark, data_root, adaptive):
+    events = usage_events(spark, os.path.join(data_root, "sf0.1"))
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        totals = usage_by_user(spark, os.path.join(data_root, "sf0.1"))
+        key = Window.partitionBy("space_id", "service_period_start_ms").orderBy(F.round("total_usage", 6).desc(), "user_id")
+        wrong = totals.withColumn("_want", F.row_number().over(key)).where("user_rank != _want").count()
+        rows = totals.count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    users = events.where("space_id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL")
+    assert wrong == 0 and rows == with_billing_period(users).select("space_id", "service_period_start_ms", "user_id").distinct().count()

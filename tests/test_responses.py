@@ -1,15 +1,22 @@
 """Reply normalisation checked against a brute-force statement of the rules."""
 
+import json
+import os
+
 import json_oracle as O
 import pytest
+from pyspark.sql import functions as F
 
+from creditlens.operators import responses as R
 from creditlens.plans import response_queries as RQ
 from creditlens.sources import tables as T
 
 
 def _responses(spark, d):
-    rows = T.usage_responses(spark, d).distinct().collect()
-    return [r.asDict() for r in rows]
+    """Each reply with its entity list as Python values; ``test_entity_lookup`` pins how the list is found."""
+    records = F.transform("records", lambda r: F.struct(r["bucket"].alias("bucket"), F.to_json(r["record"]).alias("record")))
+    rows = R.with_entity_list(T.usage_responses(spark, d).distinct()).withColumn("records", records).collect()
+    return [r.asDict() | {"found": (r["rule"], [(x["bucket"], json.loads(x["record"] or "null")) for x in r["records"]])} for r in rows]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -19,22 +26,12 @@ def case(request, spark, data_root):
     return d, _responses(spark, d)
 
 
-def test_extract_entities(spark, case):
-    d, resp = case
-    got = {r["response_id"]: (r["rule"], r["entity_count"]) for r in RQ.extract_entities(spark, d).collect()}
-    exp = {}
-    for r in resp:
-        rule, recs = O.lookup(r["payload"])
-        exp[r["response_id"]] = (rule, len(recs))
-    assert got == exp
-
-
 def test_index_entities(spark, case):
     d, resp = case
     got = sorted(((r["response_id"], r["entity_index"], r["is_object"], r["entity_id"]) for r in RQ.index_entities(spark, d).collect()), key=repr)
     exp = []
     for r in resp:
-        _, recs = O.lookup(r["payload"])
+        _, recs = r["found"]
         if not recs:
             exp.append((r["response_id"], -1, None, None))
         for i, (_, rec) in enumerate(recs):
@@ -43,18 +40,12 @@ def test_index_entities(spark, case):
     assert got == sorted(exp, key=repr)
 
 
-def test_gather_record_map(spark, case):
-    d, resp = case
-    got = sorted(((r["response_id"], r["position"], r["bucket"], r["record_id"]) for r in RQ.gather_record_map(spark, d).collect()), key=repr)
-    exp = []
-    for r in resp:
-        rule, recs = O.lookup(r["payload"])
-        if rule != "recordMap":
-            continue
-        for i, (b, rec) in enumerate(recs):
-            rid = rec.get("id") if isinstance(rec, dict) else None
-            exp.append((r["response_id"], i, b, rid if isinstance(rid, str) else None))
-    assert got == sorted(exp, key=repr)
+def test_gather_record_map(spark):
+    # Made-up reply: buckets in document order, a scalar bucket skipped, ids that aren't text null.
+    payload = '{"recordMap":{"w":{"b":{"id":"r1"},"a":{"id":7}},"__version__":3,"p":[{"id":"r2"},null]}}'
+    replies = T.usage_responses(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).limit(1).withColumn("payload", F.lit(payload))
+    got = [tuple(r)[1:] for r in R.gather_record_map(replies).orderBy("position").collect()]
+    assert got == [(0, "w", "r1"), (1, "w", None), (2, "p", "r2"), (3, "p", None)]
 
 
 def test_fallback_rows_keep_payload_bytes(spark, case):
@@ -62,7 +53,7 @@ def test_fallback_rows_keep_payload_bytes(spark, case):
     got = {r["response_id"]: (r["ingested_at"], r["entity_index"], r["response_json"]) for r in RQ.fallback_rows(spark, d).collect()}
     exp = {}
     for r in resp:
-        _, recs = O.lookup(r["payload"])
+        _, recs = r["found"]
         if not recs:
             exp[r["response_id"]] = (O.iso(r["ingested_at"]), -1, r["payload"])
     assert got == exp
@@ -93,7 +84,7 @@ def test_flatten_entities(spark, case):
     got = sorted(((r["response_id"], r["entity_index"], r["column_name"], r["value"]) for r in RQ.flatten_entities(spark, d).collect()), key=repr)
     exp = []
     for r in resp:
-        _, recs = O.lookup(r["payload"])
+        _, recs = r["found"]
         for i, (_, rec) in enumerate(recs):
             if not isinstance(rec, dict):
                 continue
@@ -112,7 +103,7 @@ def test_discover_entity_schema(spark, case):
     got = {r["column_name"]: (r["spark_type"], r["n_values"]) for r in RQ.discover_entity_schema(spark, d).collect()}
     kinds, counts = {}, {}
     for r in resp:
-        _, recs = O.lookup(r["payload"])
+        _, recs = r["found"]
         for _, rec in recs:
             if not isinstance(rec, dict):
                 continue
@@ -171,7 +162,7 @@ def _type(ks):
 def test_with_run_metadata(spark, case):
     d, resp = case
     got = {r["response_id"]: (r["ingested_at"], r["rows_stamped"]) for r in RQ.with_run_metadata(spark, d).collect()}
-    exp = {r["response_id"]: (O.iso(r["ingested_at"]), max(1, len(O.lookup(r["payload"])[1]))) for r in resp}
+    exp = {r["response_id"]: (O.iso(r["ingested_at"]), max(1, len(r["found"][1]))) for r in resp}
     assert got == exp
 
 
@@ -180,7 +171,7 @@ def test_sanitize_columns(spark, case):
     got = {(r["dotted_name"], r["column_name"]) for r in RQ.sanitize_columns(spark, d).collect()}
     exp = set()
     for r in resp:
-        for _, rec in O.lookup(r["payload"])[1]:
+        for _, rec in r["found"][1]:
             if isinstance(rec, dict):
                 for path, _ in O.leaves(rec):
                     dotted = ".".join(path)
@@ -199,7 +190,7 @@ def test_validate_responses(spark, case):
     got = {r["response_id"]: tuple(r)[1:] for r in IQ.validate_responses(spark, d).collect()}
     import datetime as dt
     for r in resp:
-        rule, recs = O.lookup(r["payload"])
+        rule, recs = r["found"]
         s, e = r["service_period_start_ms"], r["service_period_end_ms"]
         sd = dt.datetime.fromtimestamp(s / 1000, dt.timezone.utc)
         nxt = dt.datetime(sd.year + (sd.month == 12), sd.month % 12 + 1, 22, tzinfo=dt.timezone.utc)
@@ -222,7 +213,7 @@ def test_reconcile_reported_usage(spark, case):
     got = {(r["response_id"], r["entity_index"]): r for r in IQ.reconcile_reported_usage(spark, d).collect()}
     n = 0
     for r in resp:
-        for i, (_, rec) in enumerate(O.lookup(r["payload"])[1]):
+        for i, (_, rec) in enumerate(r["found"][1]):
             if not (isinstance(rec, dict) and isinstance(rec.get("id"), str)):
                 continue
             n += 1
