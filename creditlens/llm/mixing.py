@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import WORD, running_total, saved, word_count
+from creditlens.llm.common import WORD, running_total, word_count
+from creditlens.session import saved
 
 GOLDEN = 0.6180339887498949  # fractional part of the golden ratio
 SEED = 7

@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import connected_components, join_roots, meeting_groups, saved
+from creditlens.llm.common import connected_components, join_roots, meeting_groups
+from creditlens.session import saved
 
 LOW_BITS = 0x5555555555555555  # the lower bit of each 2-bit segment
 BLOCK_ROWS = 8192

@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import connected_components, join_roots, meeting_groups, saved
+from creditlens.llm.common import connected_components, join_roots, meeting_groups
+from creditlens.session import saved
 
 SAMPLE_ROWS = 16_384  # rows a rotation or the cells of an index are fitted on
 
