@@ -28,7 +28,7 @@ class _WordCounts(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= WORDS_KEPT:
             self.clear()
-        n = self[word] = len(self.encode(word))
+        n = self[word] = len(self.encode(word)) if word else 1  # a last space by itself
         return n
 
 
