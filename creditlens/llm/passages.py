@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from creditlens.llm.common import saved, word_count
+from creditlens.llm.common import word_count
+from creditlens.session import saved
 
 SEED_WORDS = 16
 STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -95,17 +96,19 @@ def repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
     """
     anchors = saved(docs.mapInPandas(_all_anchors(window_words), "row_key long, doc_id long, anchor long, region long, first long, windows long"), "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("_least"), F.max("doc_id").alias("_most")).where("_least < _most").select("anchor")
+    shared = saved(shared, "repeated-anchors")
     seeds = saved(anchors.join(shared, "anchor"), "shared-anchors")
 
-    regions = seeds.groupBy("anchor", "region").agg(F.min("doc_id").alias("source"))
-    partial = regions.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("open"))
-    seeds = seeds.join(regions.join(partial, "anchor"), ["anchor", "region"])
+    regions = saved(seeds.groupBy("anchor", "region").agg(F.min("doc_id").alias("source")), "regions")
+    partial = saved(regions.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("open")), "open-anchors")
+    seeds = seeds.join(saved(regions.join(partial, "anchor"), "sources"), ["anchor", "region"])
     whole = seeds.where("source < doc_id").select("row_key", "first", (F.col("first") + F.col("windows") + window_words - 1).alias("until"))
 
     stretches = seeds.where("source = doc_id AND open").groupBy("row_key").agg(F.collect_set(F.struct("anchor", "first", "windows")).alias("stretches"))
     windows = saved(docs.join(stretches, "row_key")
                     .mapInPandas(_open_windows(window_words), "row_key long, doc_id long, anchor long, words long, first long"), "windows")
     earliest = windows.groupBy("anchor", "words").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("_most")).where("source < _most")
+    earliest = saved(earliest.drop("_most"), "earliest-windows")
     single = windows.join(earliest, ["anchor", "words"]).where("source < doc_id").select("row_key", "first", (F.col("first") + window_words).alias("until"))
     return whole.union(single)
 
