@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import snapshots as S
 from creditlens.operators import usage as U
-from creditlens.session import configure
+from creditlens.session import configure, work_path
 from creditlens.plans.usage_queries import TOP_ENTITIES_BY_USAGE_SQL
 from creditlens.sources import tables as T
+from creditlens.sources.versions import read_newest
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +43,19 @@ def snapshot_entity_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-state table after applying every snapshot of the history."""
+    """Upsert every snapshot of the history into a stored current-state table; returns that table."""
     configure(spark)
-    return S.merge_snapshots(None, T.usage_history(spark, data_dir))
+    table = work_path(spark, "current_usage")
+    S.upsert_snapshots(T.usage_history(spark, data_dir), table)
+    return S.current_entities(read_newest(spark, table))
+
+
+def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the history with each distinct snapshot row once, in few files; returns the rewritten table."""
+    configure(spark)
+    table = work_path(spark, "compacted_history")
+    S.compact_history(T.usage_history(spark, data_dir), table)
+    return read_newest(spark, table)
 
 
 def history_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +93,8 @@ latest AS (
 SELECT h.* FROM h JOIN latest USING (space_id, service_period_start_ms, ingested_at)
 """
 
+HISTORY_COMPACTION_SQL = "SELECT DISTINCT * FROM usage_history"
+
 SNAPSHOT_COUNTS_SQL = f"""
 WITH d AS (SELECT space_id, service_period_start_ms, count(*) AS n FROM {_DISTINCT_HISTORY} GROUP BY ALL)
 SELECT h.space_id, h.service_period_start_ms, max(service_period_end_ms) AS service_period_end_ms,
