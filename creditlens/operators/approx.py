@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.periods import date_to_ms, ms_to_utc_date, period_bounds_ms
 from creditlens.operators import usage as U
+from creditlens.session import saved
 
 START, END = U.START, U.END
-# HyperLogLog++ relative standard deviation: 1% keeps every group well inside a 5% bound.
-DISTINCT_RSD = 0.01
-# Below this sketch estimate a group is recounted exactly, so small counts are never off by one.
-EXACT_BELOW = 1000
+# A theta sketch of 2**14 entries is exact up to that many users, then about 0.8% off.
+SKETCH_LOG_ENTRIES = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -22,20 +21,14 @@ QUANTILES = (0.5, 0.9, 0.99)
 def approx_distinct_users(events: DataFrame) -> DataFrame:
     """Distinct acting users per space and period.
 
-    Every group gets a fixed-size HyperLogLog++ sketch (partial sketches merge map-side, so a
-    hot space costs one sketch per task).  Groups whose estimate is small are recounted
-    exactly from (space, period, user) tuples of those groups only, which bounds that shuffle
-    by ``EXACT_BELOW`` users per group.
+    Every group gets one theta sketch of bounded size (partial sketches merge map-side, so a hot
+    space costs one sketch per task).  A sketch that isn't full yet counts exactly.
     """
     start, _ = period_bounds_ms("ts")
     ev = (events.where(F.col("space_id").isNotNull() & F.col("user_id").isNotNull())
           .select("space_id", "user_id", start.alias(START)))
-    sketch = ev.groupBy("space_id", START).agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("_est"))
-    small = sketch.where(F.col("_est") <= EXACT_BELOW).select("space_id", START)
-    exact = (ev.join(small, ["space_id", START], "left_semi")
-             .groupBy("space_id", START).agg(F.countDistinct("user_id").alias("_exact")))
-    out = sketch.join(exact, ["space_id", START], "left")
-    return out.select("space_id", START, F.coalesce("_exact", "_est").cast("long").alias("approx_users"))
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_LOG_ENTRIES))
+    return ev.groupBy("space_id", START).agg(users.cast("long").alias("approx_users"))
 
 
 def approx_usage_quantiles(events: DataFrame) -> DataFrame:
@@ -78,9 +71,9 @@ def forecast_period_usage(events: DataFrame, *, min_periods: int = 3) -> DataFra
     space's earliest complete period with usage (periods without usage give no point).  The
     fit uses the ``regr_slope`` / ``regr_intercept`` aggregates, one pass per space.
     """
-    totals = U.add_period_end(space_period_totals(events))
-    # Two scalars steer the fit: the largest instant (which periods are complete) and the last
-    # complete period; each is one aggregate row, read once.
+    totals = saved(U.add_period_end(space_period_totals(events)), "space-period-totals")
+    # Two scalars steer the fit: the largest instant (which periods are complete), from one
+    # column of the events, and the last complete period, from the saved totals.
     max_ms = events.agg(F.max(F.unix_millis("ts"))).first()[0]
     complete = totals.where(F.col(END) <= F.lit(max_ms))
     last_start = complete.agg(F.max(START)).first()[0]
