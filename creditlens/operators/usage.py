@@ -184,10 +184,15 @@ def entity_totals(events: DataFrame, *, by_table: bool = False, entity_table: st
     return ev.groupBy(*keys).agg(F.sum("amount").alias("total_usage"))
 
 
-def usage_by_entity(events: DataFrame, *, anchor_day: int = ANCHOR_DAY) -> DataFrame:
-    """Totals, counts and first/last instants per space, period, entity table and entity."""
+def usage_by_entity(events: DataFrame, *, anchor_day: int = ANCHOR_DAY, clean_tables: bool = False) -> DataFrame:
+    """Totals, counts and first/last instants per space, period, entity table and entity.
+
+    With ``clean_tables``, table names that differ only in case or outer white space are one table.
+    """
     ev = counted_events(events, ["space_id", "entity_table", "entity_id", "amount"], need=("space_id", "entity_id", "amount"),
                         anchor_day=anchor_day)
+    if clean_tables:
+        ev = ev.withColumn("entity_table", F.lower(F.btrim("entity_table", F.lit(" \t\n\x0b\f\r"))))
     out = ev.groupBy("space_id", START, "entity_table", "entity_id").agg(
         F.sum("amount").alias("total_usage"),
         F.count(F.lit(1)).alias("event_count"),
@@ -344,6 +349,23 @@ def late_usage_by_period(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0.0)).alias("late_usage"))
 
 
+def period_statements(events: DataFrame) -> DataFrame:
+    """What each space is billed per period, when usage is billed in the period in which it lands.
+
+    Usage of an earlier period that lands late is an adjustment on the current statement, so the
+    figures of a statement never change after its period ends.
+    """
+    landed, _ = period_bounds_ms("received_at")
+    ev = counted_events(events, ["space_id", "amount"]).withColumn("_billed", landed)
+    regular = F.col(START) == F.col("_billed")
+    out = ev.groupBy("space_id", "_billed").agg(
+        F.coalesce(F.sum(F.when(regular, F.col("amount"))), F.lit(0.0)).alias("regular_usage"),
+        F.coalesce(F.sum(F.when(~regular, F.col("amount"))), F.lit(0.0)).alias("adjustment_usage"),
+        F.count(F.when(~regular, F.lit(1))).alias("adjustment_events"))
+    out = out.withColumnRenamed("_billed", START).withColumn("billed_usage", F.col("regular_usage") + F.col("adjustment_usage"))
+    return add_period_end(out)
+
+
 def period_over_period_change(events: DataFrame) -> DataFrame:
     """Each entity total against the same space and entity in the immediately preceding period."""
     totals = entity_totals(events)

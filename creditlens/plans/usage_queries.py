@@ -80,6 +80,18 @@ def usage_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.usage_by_entity(T.usage_events(spark, data_dir))
 
 
+def usage_by_entity_table_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``usage_by_entity`` with spelling variants of an entity table ('Workflow', 'workflow ') counted as one."""
+    configure(spark)
+    return U.usage_by_entity(T.usage_events(spark, data_dir), clean_tables=True)
+
+
+def period_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing statements that never change once closed: late usage appears as an adjustment on the next one."""
+    configure(spark)
+    return U.period_statements(T.usage_events(spark, data_dir))
+
+
 def top_entities_by_usage(spark: SparkSession, data_dir: str, *, limit: int = 500) -> DataFrame:
     """The ``limit`` workflow entities with the most usage per space and period, from 0."""
     configure(spark)
@@ -239,6 +251,33 @@ WHERE space_id IS NOT NULL AND entity_id IS NOT NULL AND amount IS NOT NULL
 GROUP BY ALL
 """
 
+USAGE_BY_ENTITY_TABLE_CLEANED_SQL = f"""
+WITH {FIRST_DELIVERIES_SQL}
+SELECT space_id, service_period_start_ms, service_period_end_ms,
+  lower(regexp_replace(entity_table, '^\\s+|\\s+$', '', 'g')) AS entity_table, entity_id,
+  sum(amount) AS total_usage, count(*) AS event_count, min(ts) AS first_ts, max(ts) AS last_ts
+FROM first_delivery
+WHERE space_id IS NOT NULL AND entity_id IS NOT NULL AND amount IS NOT NULL
+GROUP BY ALL
+"""
+
+PERIOD_STATEMENTS_SQL = f"""
+WITH {FIRST_DELIVERIES_SQL},
+billed AS (
+  SELECT *, CAST(date_trunc('month', (received_at AT TIME ZONE 'UTC') - INTERVAL 21 DAY) AS DATE) + 21 AS first_day
+  FROM first_delivery WHERE space_id IS NOT NULL
+),
+split AS (
+  SELECT space_id, epoch_ms(CAST(first_day AS TIMESTAMP)) AS start_ms, epoch_ms(CAST(first_day + INTERVAL 1 MONTH AS TIMESTAMP)) AS end_ms,
+    amount, epoch_ms(CAST(first_day AS TIMESTAMP)) <> service_period_start_ms AS late
+  FROM billed
+)
+SELECT space_id, start_ms AS service_period_start_ms, end_ms AS service_period_end_ms,
+  coalesce(sum(amount) FILTER (WHERE NOT late), 0) AS regular_usage, coalesce(sum(amount) FILTER (WHERE late), 0) AS adjustment_usage,
+  count(*) FILTER (WHERE late) AS adjustment_events, coalesce(sum(amount), 0) AS billed_usage
+FROM split GROUP BY ALL
+"""
+
 TOP_ENTITIES_BY_USAGE_SQL = f"""
 WITH {FIRST_DELIVERIES_SQL},
 totals AS (
