@@ -2,86 +2,127 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+import unicodedata
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.llm.common import labelled_sample
 
-WINDOW_WORDS = 16
-STEM_BYTES = 4
-# Letters and digits in lower case and all non-ASCII bytes stay; other characters part words.
+WINDOW_CODES = 32  # 16 words
+STEM = 4  # characters
+# ASCII letters and digits in lower case and all non-ASCII bytes stay; other characters part chunks.
 LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
+# Scripts without spaces between words or with particles joined to them, and pictographs.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1100-\u11ff\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u2190-\u2bff\u3005-\u3007\u3040-\u31ff\u3400-\ua4cf"
+            "\ua980-\ua9ff\uaa60-\uaa7f\uac00-\ud7ff\uf900-\ufaff\uff66-\uffdc\U0001b000-\U0001b2ff\U0001f000-\U0001faff\U00020000-\U0003ffff")
+PARTING = "".join(re.escape(c) for c in map(chr, range(128, 0x10000)) if unicodedata.category(c)[0] in "PZ")
+TOKEN = re.compile(f"([{UNSPACED}]+)|[^{PARTING}{UNSPACED}]+")
 
 
-def _words(text: str) -> list[bytes]:
-    """Words by their first ``STEM_BYTES`` bytes, so that inflected forms are one."""
-    return [w[:STEM_BYTES] for w in text.encode().translate(LETTERS).split()]
+def _places(chunk: bytes) -> list[list[str]]:
+    """What stands at each place of a chunk of text: a word's stem and the word itself.
+
+    In a run without spaces each character is a place, with the pair and the triple that start there.
+    """
+    places = []
+    for token in TOKEN.finditer(chunk.decode().lower()):
+        run = token[0]
+        if token[1]:
+            places += [[run[i:i + 2], run[i:i + 3]][:len(run) - i - 1] for i in range(len(run) - 1)] or [[run]]
+        else:
+            places.append([run[:STEM] + "-", run])
+    return places
+
+
+def _digests(parts: Iterable[str]) -> bytes:
+    """Parts as 16-byte codes, so that a match in a dictionary is a whole part and saves about 14 bytes."""
+    return b"".join(map(xxhash.xxh3_128_digest, parts))
 
 
-def _codes(words: list[bytes]) -> bytes:
-    """Words as 16-byte codes, so that a match in a dictionary is a whole word and saves about 14 bytes."""
-    return b"".join(map(xxhash.xxh3_128_digest, words))
+class _Codes(dict):
+    """The codes of chunks of text; those of short chunks are kept for the next time."""
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        codes = _digests(part for place in _places(chunk) for part in place)
+        if len(chunk) <= 32:
+            if len(self) >= 1 << 17:
+                self.clear()
+            self[chunk] = codes
+        return codes
 
 
 def _contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct (word, word before it) pairs of each text."""
+    """Distinct (part, what stands before it) pairs of each text, and each part once with null for the text."""
     for frame in frames:
         for text, label in zip(frame["text"], frame["label"]):
-            words = _words(text)
-            pairs = sorted(set(zip(words, [b"", *words])))
-            yield pd.DataFrame({"word": [w for w, _ in pairs], "before": [b for _, b in pairs], "label": np.int32(label)})
+            places = [place for chunk in text.encode().translate(LETTERS).split() for place in _places(chunk)]
+            pairs = {(part, before[0]) for before, place in zip([[""], *places], places) for part in place}
+            pairs = sorted(pairs) + [(part, None) for part in sorted({part for part, _ in pairs})]
+            yield pd.DataFrame({"part": [p for p, _ in pairs], "before": [b for _, b in pairs], "label": np.int32(label)})
+
+
+def _evidence(toxic: Column, ordinary: Column, all_toxic: float, all_ordinary: float) -> Column:
+    """Log-likelihood ratio of a part's use in toxic and in ordinary text."""
+    share = (toxic + ordinary) / (all_toxic + all_ordinary)
+    of = lambda n, total: F.when(n > 0, n * F.log(n / (share * total))).otherwise(0.0)
+    return of(toxic, all_toxic) + of(ordinary, all_ordinary)
 
 
-def dictionary_words(sample: DataFrame, telling: int = 64, common: int = 200, least_lift: float = 4.0, least_share: float = 0.1) -> tuple[list[bytes], list[bytes]]:
-    """Words for the two dictionaries: those that tell toxic text, and the most common ordinary ones.
+def dictionary_parts(sample: DataFrame, telling: int = 64, common: int = 200, least_lift: float = 4.0, least_share: float = 0.1) -> tuple[list[str], list[str]]:
+    """Parts for the two dictionaries: those that tell toxic text and the most common ordinary ones.
 
-    A word's evidence is the log-likelihood ratio of its use in toxic and in ordinary text.  Uses
-    count once for each word before them, so that copies of one text add nothing.  Telling words
-    are at least ``least_lift`` times as frequent in toxic text and have ``least_share`` of the
-    strongest word's evidence.
+    Telling parts are at least ``least_lift`` times as frequent in toxic text, and have
+    ``least_share`` of the strongest part's evidence.  The evidence must hold
+    for uses, which count once for each part before them, so that copies of one text add nothing,
+    and for texts, so that a name repeated in one text is not enough.
     """
-    uses = (sample.select("text", "label").mapInPandas(_contexts, "word binary, before binary, label int").distinct()
-            .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
-    uses = uses.cache()
+    seen = (sample.select("text", "label").mapInPandas(_contexts, "part string, before string, label int")
+            .groupBy("part", "before").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
+    text = F.col("before").isNull()
+    uses = seen.groupBy("part").agg(*[F.sum(F.when(~text, (F.col(n) > 0).cast("long"))).alias(n) for n in ("toxic", "ordinary")],
+                                    *[F.sum(F.when(text, F.col(n))).alias(f"{n}_texts") for n in ("toxic", "ordinary")]).cache()
     toxic, ordinary = (float(x or 0) for x in uses.agg(F.sum("toxic"), F.sum("ordinary")).first())
     if not toxic or not ordinary:
+        uses.unpersist()
         return [], []
-    share = (F.col("toxic") + F.col("ordinary")) / (toxic + ordinary)
-    part = lambda n, total: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (share * total))).otherwise(0.0)
+    texts = [float(x) for x in sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()]
+    evidence = F.least(_evidence(F.col("toxic"), F.col("ordinary"), toxic, ordinary), _evidence(F.col("toxic_texts"), F.col("ordinary_texts"), *texts))
     strong = (uses.where(F.col("toxic") / toxic >= least_lift * F.col("ordinary") / ordinary)
-              .withColumn("evidence", part("toxic", toxic) + part("ordinary", ordinary)).orderBy(F.desc("evidence"), "word").limit(telling).collect())
-    own = [bytes(r["word"]) for r in strong if r["evidence"] >= least_share * strong[0]["evidence"]]
-    often = [bytes(r["word"]) for r in uses.orderBy(F.desc("ordinary"), "word").limit(common).collect()]
+               .withColumn("evidence", evidence).orderBy(F.desc("evidence"), "part").limit(telling).collect())
+    often = uses.orderBy(F.desc("ordinary"), "part").limit(common).collect()
     uses.unpersist()
-    return own, often
+    return [r["part"] for r in strong if r["evidence"] >= least_share * strong[0]["evidence"]], [r["part"] for r in often]
 
 
 class Compressors:
-    """The two dictionaries; they differ only in the words that tell toxic text."""
+    """The two dictionaries; they differ only in the parts that tell toxic text."""
 
-    def __init__(self, telling: list[bytes], common: list[bytes]):
-        shared = _codes(common[::-1])
+    def __init__(self, telling: list[str], common: list[str]):
+        self.codes = _Codes()
+        shared = _digests(common[::-1])
+        both = _digests(telling) + shared
         settings = zstandard.ZstdCompressionParameters(window_log=15, hash_log=14, chain_log=14, search_log=3, min_match=7, strategy=1,
                                                        write_content_size=False, write_dict_id=False)
         self.each = []
-        for content in (shared, _codes(telling) + shared):
+        for content in (shared, both):
             trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             trained.precompute_compress(compression_params=settings)
             self.each.append(zstandard.ZstdCompressor(compression_params=settings, dict_data=trained))
 
     def savings(self, text: str) -> np.ndarray:
         """For each window of a text, how many bytes the toxic dictionary saves over the ordinary one."""
-        data = _codes(_words(text))
+        data = b"".join(map(self.codes.__getitem__, text.encode().translate(LETTERS).split()))
         if not data:
             return np.zeros(1)
-        start = np.arange(0, len(data), 16 * WINDOW_WORDS)
-        windows = zstandard.BufferWithSegments(data, np.stack((start, np.minimum(16 * WINDOW_WORDS, len(data) - start)), axis=1).astype(np.uint64).tobytes())
+        start = np.arange(0, len(data), 16 * WINDOW_CODES)
+        windows = zstandard.BufferWithSegments(data, np.stack((start, np.minimum(16 * WINDOW_CODES, len(data) - start)), axis=1).astype(np.uint64).tobytes())
         ordinary, toxic = (np.array([len(part) for part in c.multi_compress_to_buffer(windows)]) for c in self.each)
         return ordinary - toxic
 
@@ -111,7 +152,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", sa
     Without labels of both kinds every score is 0.5.  Repeated rows are each scored.
     """
     sample = labelled_sample(docs, labels, label, sample_docs)
-    telling, common = dictionary_words(sample)
+    telling, common = dictionary_parts(sample)
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressors = Compressors(telling, common)

@@ -185,6 +185,27 @@ def test_classifiers_tell_labels_apart(spark, odd, empty):
         assert scores(empty, known).count() == 0
 
 
+def _toxic_scores(spark, toxic, ordinary, asked):
+    """Scores of the texts ``asked``, learned from the other two lists."""
+    texts = [*toxic, *ordinary, *asked]
+    docs = _documents(spark, list(enumerate(texts)))
+    known = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts) - len(asked))], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity_scores(docs, known).collect()}
+    return [scores[i] for i in range(len(texts) - len(asked), len(texts))]
+
+
+@pytest.mark.parametrize("letters, gap, insult, alike", [("天地玄黄宇宙洪荒日月盈昃", "", "坏蛋", "蛋坏"), ("абвгдежзик", " ", "приду́рок", "природа")])
+def test_toxicity_reads_whole_words_of_any_script(spark, letters, gap, insult, alike):
+    draw = random.Random(4)  # the texts are random characters around a made-up insult or a harmless word like it
+
+    def text(word):
+        w = ["".join(draw.choices(letters, k=draw.randint(2, 6))) for _ in range(40)]
+        return gap.join(w[:20] + [word] + w[20:])
+
+    scores = _toxic_scores(spark, [text(insult) for _ in range(60)], [text(alike) for _ in range(140)], [text(w) for w in (insult, alike) * 10])
+    assert min(scores[::2]) > 0.5 > max(scores[1::2])
+
+
 def test_page_languages_weigh_all_evidence(spark):
     english, german = "the house and the tree of this with that ", "der Baum und das Haus mit einer nicht sich "
     docs = spark.createDataFrame([(i, (english, german)[i % 2] * 20, ("en", "de")[i % 2]) for i in range(40)], "doc_id long, text string, lang string")
