@@ -75,11 +75,11 @@ def _evidence(toxic: Column, ordinary: Column, all_toxic: float, all_ordinary: f
     return of(toxic, all_toxic) + of(ordinary, all_ordinary)
 
 
-def dictionary_parts(sample: DataFrame, telling: int = 64, common: int = 200, least_lift: float = 4.0, least_share: float = 0.1) -> tuple[list[str], list[str]]:
-    """Parts for the two dictionaries: those that tell toxic text and the most common ordinary ones.
+def dictionary_parts(sample: DataFrame, common: int = 200, least_lift: float = 4.0, least_evidence: float = 10.0) -> tuple[list[str], list[str]]:
+    """Parts for the two dictionaries: all that tell toxic text, the strongest last, and the most common ordinary ones.
 
-    Telling parts are at least ``least_lift`` times as frequent in toxic text, and have
-    ``least_share`` of the strongest part's evidence.  The evidence must hold
+    Telling parts are at least ``least_lift`` times as frequent in toxic text, with evidence of
+    ``least_evidence`` or more, which chance gives about one part in 100,000.  The evidence must hold
     for uses, which count once for each part before them, so that copies of one text add nothing,
     and for texts, so that a name repeated in one text is not enough.
     """
@@ -94,11 +94,11 @@ def dictionary_parts(sample: DataFrame, telling: int = 64, common: int = 200, le
         return [], []
     texts = [float(x) for x in sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()]
     evidence = F.least(_evidence(F.col("toxic"), F.col("ordinary"), toxic, ordinary), _evidence(F.col("toxic_texts"), F.col("ordinary_texts"), *texts))
-    strong = (uses.where(F.col("toxic") / toxic >= least_lift * F.col("ordinary") / ordinary)
-               .withColumn("evidence", evidence).orderBy(F.desc("evidence"), "part").limit(telling).collect())
+    telling = (uses.where(F.col("toxic") / toxic >= least_lift * F.col("ordinary") / ordinary)
+               .withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence).orderBy("evidence", "part").collect())
     often = uses.orderBy(F.desc("ordinary"), "part").limit(common).collect()
     uses.unpersist()
-    return [r["part"] for r in strong if r["evidence"] >= least_share * strong[0]["evidence"]], [r["part"] for r in often]
+    return [r["part"] for r in telling], [r["part"] for r in often]
 
 
 class Compressors:
@@ -108,7 +108,8 @@ class Compressors:
         self.codes = _Codes()
         shared = _digests(common[::-1])
         both = _digests(telling) + shared
-        settings = zstandard.ZstdCompressionParameters(window_log=15, hash_log=14, chain_log=14, search_log=3, min_match=7, strategy=1,
+        reach = max(15, (len(both) + 16 * WINDOW_CODES).bit_length())  # the window and the tables hold the whole dictionary
+        settings = zstandard.ZstdCompressionParameters(window_log=reach, hash_log=reach - 1, chain_log=reach - 1, search_log=3, min_match=7, strategy=1,
                                                        write_content_size=False, write_dict_id=False)
         self.each = []
         for content in (shared, both):

@@ -206,6 +206,15 @@ def test_toxicity_reads_whole_words_of_any_script(spark, letters, gap, insult, a
     assert min(scores[::2]) > 0.5 > max(scores[1::2])
 
 
+def test_toxicity_knows_rare_insults_beside_common_ones(spark):
+    draw = random.Random(6)  # made-up words; one insult is common, twenty others are rare
+    plain, rare = (["".join(draw.choices(letters, k=7)) for _ in range(n)] for letters, n in (("abcdefgh", 300), ("stuvwxyz", 20)))
+    text = lambda *words: " ".join(draw.choices(plain, k=20) + [x for w in words for x in (w, draw.choice(plain))])
+    toxic = [text(*["vilest"] * 20) for _ in range(100)] + [text(w) for w in rare for _ in range(12)]
+    scores = _toxic_scores(spark, toxic, [text() for _ in range(1500)], [text(w) for w in rare] + [text() for _ in range(100)])
+    assert min(scores[:20]) > 0.5 > max(scores[20:])
+
+
 def test_page_languages_weigh_all_evidence(spark):
     english, german = "the house and the tree of this with that ", "der Baum und das Haus mit einer nicht sich "
     docs = spark.createDataFrame([(i, (english, german)[i % 2] * 20, ("en", "de")[i % 2]) for i in range(40)], "doc_id long, text string, lang string")
