@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.session import saved
@@ -31,22 +31,29 @@ def _counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "trigram": np.flatnonzero(n), "n": n[n > 0]})
 
 
-def train_text_model(docs: DataFrame, sample_docs: int = 4000) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of each trigram in each (trigrams x languages).
+def train_text_model(docs: DataFrame, language_docs: int = 1000) -> tuple[list[str], np.ndarray]:
+    """All languages of ``docs`` and the log probability of each trigram in each (trigrams x languages).
 
-    Learns from up to ``sample_docs`` rows with a text and a ``lang``, picked by the hash of their doc_id.
+    Learns from up to ``language_docs`` documents of each ``lang``, picked by the hash of their doc_id.
+    They are picked within slices of a language first, so that no task sorts all of a common one.
+    A tenth of each language's probability is spread as in all languages, so that a trigram it lacks counts the
+    same against a language with few documents as against one with many.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    picked = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    rows = known.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id")
+    picked = known.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(64)).alias("slice"))
+    for group in (["lang", "slice"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        picked = picked.withColumn("place", place).where(F.col("place") <= language_docs)
+    rows = known.select("doc_id", "lang", "text").join(F.broadcast(picked.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
     counts = rows.select("lang", "text").mapInPandas(_counts, "lang string, trigram int, n long").groupBy("lang", "trigram").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
-    n = np.full((TRIGRAMS, len(langs)), 0.5)
-    n[counts["trigram"], counts["lang"].map(langs.index)] += counts["n"]
-    return langs, np.log(n / n.sum(axis=0))
+    n = np.zeros((TRIGRAMS, len(langs)))
+    n[counts["trigram"], counts["lang"].map({lang: k for k, lang in enumerate(langs)})] = counts["n"]
+    every = n.sum(axis=1, keepdims=True) + 0.5
+    return langs, np.log(0.9 * n / n.sum(axis=0) + 0.1 * every / every.sum())
 
 
-def page_languages(pages: DataFrame, docs: DataFrame, text_share: float = 0.1, smoothing: float = 5.0, sample_docs: int = 4000) -> DataFrame:
+def page_languages(pages: DataFrame, docs: DataFrame, text_share: float = 0.1, smoothing: float = 5.0, language_docs: int = 1000) -> DataFrame:
     """The likeliest language of every page: page_id, lang, probability and declared.
 
     Four kinds of evidence are multiplied by Bayes' rule.  The visible text counts by its
@@ -60,7 +67,7 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_share: float = 0.1, s
     Null or empty markup says nothing, and pages without an address share a host of their own.
     Repeated rows are each returned.  Without any training text lang is null.
     """
-    langs, model = train_text_model(docs, sample_docs)
+    langs, model = train_text_model(docs, language_docs)
     if not langs:
         return pages.select("page_id", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"),
                             F.lower(F.regexp_extract("html", DECLARED, 1)).alias("declared"))
@@ -83,10 +90,11 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_share: float = 0.1, s
     def sums(by: str, name: str) -> DataFrame:
         return saved(read.groupBy(by).agg(F.array(*[F.sum(f"p{k}") for k in each]).alias(name)), name)
 
-    def smoothed(own: str, wider: list[Column]) -> list[Column]:
-        """Shares of a level without the page itself, leaning on the wider level's where pages are few."""
+    def smoothed(x: DataFrame, own: str, wider: list[Column]) -> DataFrame:
+        """Add ``prior``: shares of a level without the page itself, leaning on the wider level's where pages are few."""
         rest = [F.greatest(F.col(own)[k] - F.col(f"p{k}"), F.lit(0.0)) for k in each]
-        return [(rest[k] + smoothing * wider[k]) / (sum(rest[1:], rest[0]) + smoothing) for k in each]
+        x = x.withColumn("others", sum(rest[1:], rest[0]))
+        return x.withColumn("prior", F.array(*[(rest[k] + smoothing * wider[k]) / (F.col("others") + smoothing) for k in each]))
 
     every = read.agg(*[F.coalesce(F.sum(f"p{k}"), F.lit(0.0)) for k in each]).first()
     x = read.withColumn("all_pages", F.array(*map(F.lit, every)))
@@ -95,7 +103,7 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_share: float = 0.1, s
     x = x.join(sums("declared", "declared_pages"), "declared")
     prior = [F.lit(1.0 / len(langs)) for _ in each]
     for level in ("all", *LEVELS):
-        x = x.withColumn("prior", F.array(*smoothed(f"{level}_pages", prior)))
+        x = smoothed(x, f"{level}_pages", prior)
         x = x.withColumn(f"{level}_prior", F.col("prior"))
         prior = [F.col(f"{level}_prior")[k] for k in each]
     says = [(F.greatest(F.col("declared_pages")[k] - F.col(f"p{k}"), F.lit(0.0)) + 0.5) / (F.col("all_pages")[k] + 1) for k in each]

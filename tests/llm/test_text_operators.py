@@ -215,6 +215,15 @@ def test_toxicity_knows_rare_insults_beside_common_ones(spark):
     assert min(scores[:20]) > 0.5 > max(scores[20:])
 
 
+def test_page_languages_include_rare_ones(spark):
+    common, rare = "the house and the tree of this with that ", "talo ja puu jossa on myös järvi "
+    docs = spark.createDataFrame([(i, common * 3, "en") for i in range(6000)] + [(6000, rare * 3, "fi")], "doc_id long, text string, lang string")
+    assert language.train_text_model(docs)[0] == ["en", "fi"]
+    pages = [(0, "https://a.example/0", f"<html lang='fi'>{rare}"), (1, "https://b.example/1", f"<html lang='en'>{common}"), (2, "https://b.example/2", common)]
+    got = language.page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()
+    assert {r["page_id"]: r["lang"] for r in got} == {0: "fi", 1: "en", 2: "en"}
+
+
 def test_page_languages_weigh_all_evidence(spark):
     english, german = "the house and the tree of this with that ", "der Baum und das Haus mit einer nicht sich "
     docs = spark.createDataFrame([(i, (english, german)[i % 2] * 20, ("en", "de")[i % 2]) for i in range(40)], "doc_id long, text string, lang string")
