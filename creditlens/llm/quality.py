@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from creditlens.llm.common import labelled_sample
 
 PASSAGE_WORDS = 64
-PASSAGES_LEARNED = 64  # passages of one document that training looks at, evenly spaced
 HIDDEN = 16
 
 # Kinds of bytes whose shares describe a passage.
@@ -106,8 +105,7 @@ def quality_score(docs: DataFrame, labels: DataFrame, label: str = "quality", sa
     """
     @F.pandas_udf("array<array<double>>")
     def bag(texts: pd.Series) -> pd.Series:
-        spaced = lambda rows: rows[np.unique(np.linspace(0, len(rows) - 1, PASSAGES_LEARNED).astype(int))]
-        return pd.Series([spaced(passage_features(t)).tolist() for t in texts])
+        return pd.Series([passage_features(t).tolist() for t in texts])
 
     known = labelled_sample(docs, labels, label, sample_docs).select("doc_id", "label", bag("text").alias("bag")).toPandas().sort_values("doc_id")
     y = known["label"].to_numpy(np.float64)

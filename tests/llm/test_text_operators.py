@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from creditlens.llm import language, mixing, passages, simhash
+from creditlens.llm import language, mixing, passages, quality, simhash
 from creditlens.llm.pieces import Sampler, sampled_pieces
 from creditlens.llm.quality import quality_scores
 from creditlens.llm.token_counts import piece_counter, token_counts
@@ -215,6 +215,14 @@ def test_toxicity_knows_rare_insults_beside_common_ones(spark):
     assert min(scores[:20]) > 0.5 > max(scores[20:])
 
 
+def test_quality_learns_from_every_passage(spark, monkeypatch):
+    seen, train = [], quality.train_attention
+    monkeypatch.setattr(quality, "train_attention", lambda bags, y: seen.extend(map(len, bags)) or train(bags, y))
+    docs = _documents(spark, [(0, "w " * 64 * 100), (1, "w")])
+    quality_scores(docs, spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    assert seen == [100, 1]
+
+
 def test_page_languages_include_rare_ones(spark):
     common, rare = "the house and the tree of this with that ", "talo ja puu jossa on myös järvi "
     docs = spark.createDataFrame([(i, common * 3, "en") for i in range(6000)] + [(6000, rare * 3, "fi")], "doc_id long, text string, lang string")
