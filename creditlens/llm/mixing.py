@@ -46,8 +46,9 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
 
     Slot i has the point frac(i * golden ratio); the source whose stretch of the cumulative
     targets holds the point gives its next block.  These points are spread so evenly that every
-    run of slots is close to the target mix.  A few slots more than needed are made, so that
-    each source reaches its target; ``mix`` leaves out what lies beyond it.
+    run of slots is close to the target mix.  A few slots more than needed are made; ``mix`` leaves
+    out what lies beyond a source's target.  Blocks that a source still lacks, as a very small
+    one may, follow in slots of their own at the end.
     """
     spark = targets.sparkSession
     total, sources = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.count(F.lit(1))).first()
@@ -61,7 +62,13 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
               .withColumn("cell", F.floor(F.col("point") * cells)))
     given = (points.join(stretches, "cell").where("point >= start AND point < upto")
              .select("slot", "src", F.lit(1).alias("one"), F.floor(F.col("slot") / 65536).alias("run")))
-    return running_total(given, ["src"], "run", ["slot"], "one", "block").select("slot", "src", "block")
+    ranked = running_total(given, ["src"], "run", ["slot"], "one", "block").select("slot", "src", "block")
+    lacking = (targets.join(given.groupBy("src").agg(F.count(F.lit(1)).alias("have")), "src", "left")
+               .select("src", F.coalesce("have", F.lit(0)).alias("have"), F.ceil(F.floor("target") / block_words).alias("need")).where("need > have"))
+    earlier = Window.orderBy("src").rowsBetween(Window.unboundedPreceding, -1)
+    added = (lacking.withColumn("at", slots + F.coalesce(F.sum(F.col("need") - F.col("have")).over(earlier), F.lit(0)) - F.col("have"))
+             .withColumn("block", F.explode(F.sequence("have", F.col("need") - 1))))
+    return ranked.union(added.select(F.col("at") + F.col("block"), "src", "block"))
 
 
 def mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: int = 3, block_words: int = 128, seed: int = SEED) -> tuple[DataFrame, DataFrame]:

@@ -131,6 +131,13 @@ def test_mix_meets_targets(spark, odd, empty):
     assert mixing.mixed_words(odd).count() == odd.count() and mixing.mixed_words(empty).count() == 0
 
 
+def test_small_sources_reach_their_targets_in_the_mix(spark):
+    docs = _documents(spark, [(i, "w " * (9000 if i % 9 == 0 else 10)) for i in range(9)], "abcdefghi")
+    assert all(r["taken"] == int(r["target"]) == 30 for r in mixing.mixed_words(docs).collect() if r["source"] != "a")
+    slots = [r["slot"] for r in mixing.mix(docs)[0].select("slot", "pass").where("pass = 0").collect()]
+    assert len(slots) == len(set(slots))
+
+
 def test_sampled_pieces_decode_exactly_and_repeat(odd, empty):
     texts = ["", " ", "  a  b ", "▁x ▁", "日本語\n\t", "é́ \x00 \U0001F600", "<s> </s> <0x41>", "y" * 3000]
     with open(MODEL, "rb") as f:
