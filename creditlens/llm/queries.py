@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import language, mixing, passages, simhash, vectors
+from creditlens.llm import language, lines, mixing, passages, simhash, vectors, whitening
 from creditlens.llm.pieces import sampled_pieces as encode_sampled
 from creditlens.llm.quality import quality_scores
 from creditlens.llm.token_counts import token_counts as count_tokens
@@ -85,3 +85,18 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page: page_id, lang, probability, declared."""
     return language.page_languages(load_table(spark, data_dir, "pages"), load_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines of earlier ones: doc_id, n_lines, n_dropped, kept_sha256."""
+    cut = lines.without_repeated_lines(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 main directions of them all: vec_id, component, n, deviation, whitened, explained, identity_error.
+
+    A deviation too large for a long is null.
+    """
+    rows = whitening.whiten(load_table(spark, data_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
