@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
@@ -80,7 +81,7 @@ def _whitened_alike(rows: DataFrame, components: int) -> DataFrame:
 
     centred = saved(fit.mapInPandas(_centred(n, sums), "index long, _k1 long, _k2 long, centred array<double>, deviation string"), "centred-vectors")
     vectors = MLUtils.convertVectorColumnsFromML(centred.select("index", array_to_vector("centred").alias("v")), "v")
-    matrix = IndexedRowMatrix(vectors, n, len(sums)).toBlockMatrix(BLOCK, BLOCK)
+    matrix = IndexedRowMatrix(vectors, n, len(sums)).toBlockMatrix(BLOCK, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
     covariance = _product(matrix.transpose(), matrix) / n
     values, axes = np.linalg.eigh((covariance + covariance.T) / 2)
     values, axes = values[::-1], axes[:, ::-1]
