@@ -109,30 +109,31 @@ def mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: int =
 
 
 def mixed_words(docs: DataFrame, **options) -> DataFrame:
-    """Per row of ``docs``, how many of its words the mix takes: doc_id, size, source_size, target, taken, source.
+    """Per row of ``docs``, how many of its words the mix takes: doc_id, size, source_size, target, taken, source, slot.
 
-    Takes the options of ``mix``.  Copies of a row share the words taken from them equally.
+    Takes the options of ``mix``.  Copies of a row share the words taken from them equally.  slot is
+    the document's first place in the mix, null where the mix takes nothing.
     """
     taken, sized = mix(docs, **options)
-    words = taken.groupBy("row_key").agg(F.sum("words").alias("_words"))
+    words = taken.groupBy("row_key").agg(F.sum("words").alias("_words"), F.min("slot").alias("slot"))
     copies = sized.groupBy("row_key").agg(F.count(F.lit(1)).alias("_copies"))
     share = F.coalesce(F.floor(F.col("_words") / F.col("_copies")), F.lit(0))
     return (sized.join(copies.join(words, "row_key", "left"), "row_key")
-            .select("doc_id", "size", "source_size", "target", share.alias("taken"), "source"))
+            .select("doc_id", "size", "source_size", "target", share.alias("taken"), "source", "slot"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents as the mix uses them: one row for each use, with the columns of ``docs``.
+    """The documents as the mix uses them: one row for each use, with the columns of ``docs``, in the order of the schedule.
 
-    Takes the options of ``mix``.  Documents past their source's target are left out.  The one
+    So any stretch of the result has the sources close to their target shares.  Takes the options of ``mix``.  Documents past their source's target are left out.  The one
     document of a source that the target cuts keeps only the words taken, one space apart.
     """
     taken, sized = mix(docs, **options)
     copies = sized.where("size > 0").groupBy("row_key", "size").agg(F.count(F.lit(1)).alias("_copies"))
-    uses = (taken.groupBy("row_key", "pass").agg(F.sum("words").alias("_words")).join(copies, "row_key")
-            .select(F.col("row_key").alias("_key"), F.ceil(F.col("_words") / F.col("_copies")).cast("int").alias("_words"), "size"))
+    uses = (taken.groupBy("row_key", "pass").agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot")).join(copies, "row_key")
+            .select("_slot", F.col("row_key").alias("_key"), F.ceil(F.col("_words") / F.col("_copies")).cast("int").alias("_words"), "size"))
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("_uses._words")), " ")
     text = F.when(F.col("_uses._words") < F.col("_uses.size"), cut).otherwise(F.col("text"))
     key = F.xxhash64(F.lit(options.get("seed", SEED)), "doc_id", "text")
-    joined = docs.join(uses.select(F.struct("_key", "_words", "size").alias("_uses")), key == F.col("_uses._key"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    joined = docs.join(uses.select(F.struct("_slot", "_key", "_words", "size").alias("_uses")), key == F.col("_uses._key"))
+    return joined.withColumn("text", text).orderBy("_uses._slot", "_uses._key").select(*docs.columns)

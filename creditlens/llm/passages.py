@@ -15,6 +15,7 @@ from creditlens.llm.common import word_count
 from creditlens.session import saved
 
 SEED_WORDS = 16
+RUN_ANCHORS = 64  # most anchors looked up together
 STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 STEP_BACK = pow(STEP, -1, 1 << 64)
 
@@ -84,20 +85,69 @@ def _open_windows(window: int):
     return run
 
 
+RUN = "array<struct<anchor:long,region:long,first:long,windows:long>>"
+
+
+def _runs_of_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stretches of up to ``RUN_ANCHORS`` consecutive repeated anchors of a document, with the least anchor as pivot."""
+    for frame in frames:
+        rows = []
+        for key, doc, found in zip(frame["row_key"], frame["doc_id"], frame["seeds"]):
+            found = sorted(((s["first"], s["anchor"], s["region"], s["windows"]) for s in found))
+            run: list[tuple] = []
+            for seed in [*found, None]:
+                if run and (seed is None or len(run) == RUN_ANCHORS or seed[0] != run[-1][0] + run[-1][3]):
+                    pivot = min(range(len(run)), key=lambda k: run[k][1])
+                    rows.append((key, doc, run[pivot][1], pivot, [dict(zip(("first", "anchor", "region", "windows"), s)) for s in run]))
+                    run = []
+                run.append(seed)
+        yield pd.DataFrame(rows, columns=["row_key", "doc_id", "pivot", "at", "run"])
+
+
+def _extended(window: int):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """From the pivot both ways, as far as a run equals that of the first document: one span.  The other anchors follow as they are."""
+        for frame in frames:
+            rows = []
+            for key, doc, at, own, source, source_at, other in zip(*(frame[c] for c in ("row_key", "doc_id", "at", "run", "source", "source_at", "source_run"))):
+                lo = hi = at
+                if source < doc:
+                    mine, theirs = [s["region"] for s in own], [s["region"] for s in other]
+                    shift = source_at - at
+                    while hi < len(mine) and hi + shift < len(theirs) and mine[hi] == theirs[hi + shift]:
+                        hi += 1
+                    while hi > at and lo > 0 and lo + shift > 0 and mine[lo - 1] == theirs[lo + shift - 1]:
+                        lo -= 1
+                if lo < hi:
+                    rows.append((key, doc, None, None, own[lo]["first"], own[hi - 1]["first"] + own[hi - 1]["windows"] + window - 1 - own[lo]["first"]))
+                rows += [(key, doc, s["anchor"], s["region"], s["first"], s["windows"]) for s in [*own[:lo], *own[hi:]]]
+            yield pd.DataFrame(rows, columns=["row_key", "doc_id", "anchor", "region", "first", "length"]).astype("Int64")
+
+    return run
+
+
 def repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
     """Stretches of words that a document with a smaller doc_id also holds: (row_key, first, until).
 
     ``docs`` has row_key, doc_id and text, none null.  Documents meet on winnowed anchors; from
-    an anchor that several documents share, the match is extended both ways.  Where the whole
-    surroundings of the anchor are found in an earlier document, they are repeated as a whole.
-    Else the match ends close by, and each window around the anchor is looked up by itself, once
-    for each distinct surroundings.  Both look-ups ask for the smallest doc_id per content, so
-    a passage in very many documents costs a few rows for each and no pairs.
+    an anchor that several documents share, the match is extended both ways.  Consecutive anchors
+    that are shared form a run, which is compared with the run of the first document that has the
+    same least anchor; as far as both agree they are one span.  Anchors outside it are looked up
+    one by one.  Where the whole surroundings of an anchor are found in an earlier document, they
+    are repeated as a whole.  Else the match ends close by, and each window around the anchor is
+    looked up by itself, once for each distinct surroundings.  All look-ups ask for the smallest
+    doc_id per content, so a passage in very many documents costs a few rows for each and no pairs.
     """
     anchors = saved(docs.mapInPandas(_all_anchors(window_words), "row_key long, doc_id long, anchor long, region long, first long, windows long"), "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("_least"), F.max("doc_id").alias("_most")).where("_least < _most").select("anchor")
     shared = saved(shared, "repeated-anchors")
-    seeds = saved(anchors.join(shared, "anchor"), "shared-anchors")
+    seeds = anchors.join(shared, "anchor").groupBy("row_key", "doc_id").agg(F.collect_set(F.struct("anchor", "region", "first", "windows")).alias("seeds"))
+    runs = saved(seeds.mapInPandas(_runs_of_anchors, f"row_key long, doc_id long, pivot long, at int, run {RUN}"), "anchor-runs")
+    earliest = runs.groupBy("pivot").agg(F.min(F.struct("doc_id", "at", "run")).alias("_e"))
+    earliest = saved(earliest.select("pivot", F.col("_e.doc_id").alias("source"), F.col("_e.at").alias("source_at"), F.col("_e.run").alias("source_run")), "first-runs")
+    found = saved(runs.join(earliest, "pivot").mapInPandas(_extended(window_words), "row_key long, doc_id long, anchor long, region long, first long, length long"), "extended-runs")
+    extended = found.where("anchor IS NULL").select("row_key", "first", (F.col("first") + F.col("length")).alias("until"))
+    seeds = found.where("anchor IS NOT NULL").withColumnRenamed("length", "windows")
 
     regions = saved(seeds.groupBy("anchor", "region").agg(F.min("doc_id").alias("source")), "regions")
     partial = saved(regions.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("open")), "open-anchors")
@@ -110,7 +160,7 @@ def repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
     earliest = windows.groupBy("anchor", "words").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("_most")).where("source < _most")
     earliest = saved(earliest.drop("_most"), "earliest-windows")
     single = windows.join(earliest, ["anchor", "words"]).where("source < doc_id").select("row_key", "first", (F.col("first") + window_words).alias("until"))
-    return whole.union(single)
+    return extended.union(whole).union(single)
 
 
 @F.pandas_udf(StringType())

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STEP = np.uint64(0x100000001B3)
@@ -163,13 +163,17 @@ def _slices(texts: pd.Series) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(cuts, cuts[1:]))
 
 
-def sampled_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
+def sampled_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0, vary_copies: bool = False) -> DataFrame:
     """Per row of ``docs``: doc_id, a sampled segmentation ``pieces`` (ids) and ``lossless``.
 
     ``lossless`` says whether the pieces decode to the very text, which is checked for each row.
     The draws come from a hash of doc_id and ``seed``: another run gives the same pieces, another
     seed other ones, and rows that agree in doc_id and text agree in pieces.  Characters without a
     piece are written as bytes.  Null and empty texts have no pieces.
+
+    With ``vary_copies`` each of several rows that agree in doc_id and text has draws of its own, as
+    a corpus that uses a document more than once needs.  Such rows are numbered in one task, so
+    there must not be very many of a kind.
     """
     with open(model_file, "rb") as f:
         model = f.read()
@@ -184,4 +188,7 @@ def sampled_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, see
                 yield pd.DataFrame({"doc_id": part["doc_id"].array, "pieces": pieces, "lossless": same})
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(F.lit(seed), "doc_id").alias("key"))
+    if vary_copies:
+        copy = F.row_number().over(Window.partitionBy("key", F.xxhash64("text")).orderBy("key"))
+        texts = texts.withColumn("key", F.when(copy > 1, F.xxhash64("key", copy)).otherwise(F.col("key")))
     return texts.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, pieces array<int>, lossless boolean")

@@ -20,7 +20,7 @@ GOOD_ENOUGH = 0.3  # least quality score of a document worth keeping
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes: doc_id, size, source_size, target, taken, source."""
+    """How many words of each document a mix of all sources takes: doc_id, size, source_size, target, taken, source, slot."""
     return mixing.mixed_words(load_table(spark, data_dir, "documents"))
 
 

@@ -138,6 +138,24 @@ def test_small_sources_reach_their_targets_in_the_mix(spark):
     assert len(slots) == len(set(slots))
 
 
+def test_every_stretch_of_the_mix_has_the_target_shares(spark):
+    docs = _documents(spark, [(i, "w " * 200) for i in range(400)], "aabc")
+    rows = [r for r in mixing.mixed_words(docs).collect() if r["slot"] is not None]
+    share = {r["source"]: r["target"] / sum({x["source"]: x["target"] for x in rows}.values()) for r in rows}
+    used = [r["source"] for r in mixing.mixed_documents(docs).collect()]
+    for k in range(0, len(used) - 100, 50):
+        assert all(abs(used[k:k + 100].count(s) / 100 - share[s]) < 0.1 for s in share)
+    first = sorted(rows, key=lambda r: r["slot"])[:40]
+    assert {r["source"] for r in first} == set("abc")
+
+
+def test_copies_get_pieces_of_their_own(spark):
+    docs = _documents(spark, [(1, "the rain in the mountains " * 9)] * 3 + [(2, "rain")])
+    alike, varied = (sampled_pieces(docs, MODEL, vary_copies=v).where("doc_id = 1").collect() for v in (False, True))
+    assert len({tuple(r["pieces"]) for r in alike}) == 1 and len({tuple(r["pieces"]) for r in varied}) == 3
+    assert all(r["lossless"] for r in varied)
+
+
 def test_sampled_pieces_decode_exactly_and_repeat(odd, empty):
     texts = ["", " ", "  a  b ", "▁x ▁", "日本語\n\t", "é́ \x00 \U0001F600", "<s> </s> <0x41>", "y" * 3000]
     with open(MODEL, "rb") as f:
