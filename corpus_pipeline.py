@@ -42,13 +42,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the source mix uses them."""
+    """The documents as often as the source mix uses them, in the order of its schedule."""
     return _resized(mixing.mixed_documents(docs))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sampled SentencePiece ids of each document: doc_id, pieces, lossless."""
-    return sampled_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Sampled SentencePiece ids of each document, other ones each time it is used: doc_id, pieces, lossless."""
+    return sampled_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), vary_copies=True)
 
 
 STAGES = [
