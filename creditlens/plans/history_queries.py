@@ -9,7 +9,8 @@ from creditlens.operators import usage as U
 from creditlens.session import configure, work_path
 from creditlens.plans.usage_queries import TOP_ENTITIES_BY_USAGE_SQL
 from creditlens.sources import tables as T
-from creditlens.sources.versions import read_newest
+from creditlens.sources.sinks import append_table, read_table
+from creditlens.sources.versions import read_version
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +48,16 @@ def merge_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     table = work_path(spark, "current_usage")
     S.upsert_snapshots(T.usage_history(spark, data_dir), table)
-    return S.current_entities(read_newest(spark, table))
+    return S.current_entities(read_version(spark, table))
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the history with each distinct snapshot row once, in few files; returns the rewritten table."""
+    """Take the history into a table with a log and rewrite that with each distinct row once, in few files; returns the table."""
     configure(spark)
     table = work_path(spark, "compacted_history")
-    S.compact_history(T.usage_history(spark, data_dir), table)
-    return read_newest(spark, table)
+    append_table(T.usage_history(spark, data_dir), table)
+    S.compact_history(spark, table)
+    return read_table(spark, table)
 
 
 def history_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
