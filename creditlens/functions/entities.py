@@ -217,11 +217,18 @@ def value_text(v: Column) -> Column:
             .when(k.startswith("ARRAY"), F.to_json(v)))
 
 
+def number_kinds(v: Column) -> Column:
+    """``kind`` with decimals told apart only as far as columns need it: DECL for integers of more
+    than 18 digits, which a long may not hold, DEC0 for others, DECF for fractions."""
+    k = F.regexp_replace(kind(v), r"DECIMAL\((19|[23]\d),0\)", "DECL")
+    k = F.regexp_replace(k, r"DECIMAL\(\d+,0\)", "DEC0")
+    return F.regexp_replace(k, r"DECIMAL\(\d+,\d+\)", "DECF")
+
+
 def leaf_kind(v: Column) -> Column:
-    """Kind of a leaf value for type discovery: int, frac, bool, str, arr:<kind>, arr:empty,
-    arr:mixed, object or NULL (JSON null)."""
-    k = F.regexp_replace(kind(v), r"DECIMAL\(\d+,0\)", "DEC0")
-    k = F.regexp_replace(k, r"DECIMAL\(\d+,\d+\)", "DECF")
+    """Kind of a leaf value for type discovery: int, long_int, frac, bool, str, arr:<kind>, arr:empty,
+    arr:mixed, object or NULL (JSON null).  Arrays with integers beyond 64 bits are arr:mixed."""
+    k = number_kinds(v)
     scalar = {"int": ("BIGINT", "INT", "SMALLINT", "TINYINT", "DEC0"), "frac": ("DECF", "DOUBLE", "FLOAT"),
               "bool": ("BOOLEAN",), "str": ("STRING",)}
     out = F.when(k == "VOID", F.lit(None).cast("string"))
@@ -229,7 +236,7 @@ def leaf_kind(v: Column) -> Column:
         out = out.when(k.isin(*kinds), F.lit(name))
     for name, kinds in scalar.items():
         out = out.when(k.isin(*[f"ARRAY<{x}>" for x in kinds]), F.lit(f"arr:{name}"))
-    out = out.when(k == "ARRAY<VOID>", F.lit("arr:empty"))
+    out = out.when(k == "DECL", F.lit("long_int")).when(k == "ARRAY<VOID>", F.lit("arr:empty"))
     out = out.when(k.startswith("ARRAY"), F.lit("arr:mixed"))
     return out.otherwise(F.lit("object"))
 
@@ -238,7 +245,7 @@ def typed_value(v: Column, spark_type: str) -> Column:
     """Read a leaf as a column of ``spark_type``; a value of another JSON type gives NULL.
 
     'string' columns take only JSON strings, 'text' takes any non-object value as text;
-    'double' takes any JSON number; 'bigint' only integers; array types only arrays whose
+    'double' takes any JSON number; 'bigint' and 'decimal(38,0)' only integers; array types only arrays whose
     elements all have that kind.  Types are told apart by plain comparisons on the value's
     kind, so the check stays cheap for every leaf of every entity.
     """
@@ -249,6 +256,8 @@ def typed_value(v: Column, spark_type: str) -> Column:
         return F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
     if spark_type == "bigint":
         return F.when(_is_integer_kind(k), F.try_variant_get(v, "$", "bigint"))
+    if spark_type == "decimal(38,0)":
+        return F.when(_is_integer_kind(k), F.try_variant_get(v, "$", spark_type))
     if spark_type == "double":
         return F.when(_is_number_kind(k), F.try_variant_get(v, "$", "double"))
     if spark_type == "boolean":

@@ -22,6 +22,7 @@ from creditlens.functions.entities import (
     json_path,
     leaf_kind,
     member,
+    number_kinds,
     string_member,
     typed_value,
     value_text,
@@ -153,8 +154,7 @@ def entity_objects(responses: DataFrame) -> DataFrame:
 
 def _shape_key(e: Column) -> Column:
     """Entities with equal keys are alike for discovery: same leaf paths, same value kinds."""
-    k = F.regexp_replace(F.schema_of_variant(e), r"DECIMAL\(\d+,0\)", "DEC0")
-    return F.regexp_replace(k, r"DECIMAL\(\d+,\d+\)", "DECF")
+    return number_kinds(e)
 
 
 def _shape_sample(objects: DataFrame) -> DataFrame:
@@ -234,6 +234,7 @@ def _type_of_kinds(kinds: Column) -> Column:
 
     return (F.when(F.size(kinds) == 0, F.lit("string"))
             .when(only("int"), F.lit("bigint"))
+            .when(only("int", "long_int"), F.lit("decimal(38,0)"))
             .when(only("int", "frac"), F.lit("double"))
             .when(only("bool"), F.lit("boolean"))
             .when(only("str"), F.lit("string"))

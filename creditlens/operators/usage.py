@@ -454,3 +454,30 @@ def usage_running_total(events: DataFrame) -> DataFrame:
     w = (Window.partitionBy("space_id", START).orderBy("usage_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select("space_id", "usage_date", START, "day_usage", F.sum("day_usage").over(w).alias("period_to_date"))
+
+
+def usage_spike_days(events: DataFrame, *, baseline_days: int = 28, least_active: int = 7, deviations: float = 3.0) -> DataFrame:
+    """Days on which a space used more than the mean of the days before plus ``deviations`` standard deviations.
+
+    Days without events count as 0 in the baseline but have no rows: mean and deviation are worked
+    out from the days that do.  Such a day can only stand out itself after days of negative usage, so
+    only there it gets a row.  The windows hold one row for each day of a space.
+    """
+    ev = counted_events(events, ["space_id", "amount"]).withColumn("usage_date", utc_date("ts"))
+    daily = saved(ev.groupBy("space_id", "usage_date").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("daily_usage")), "daily-usage")
+    last = daily.agg(F.max("usage_date")).first()[0]
+    after = F.explode(F.sequence(F.date_add("usage_date", 1), F.date_add("usage_date", baseline_days)))
+    quiet = (daily.where("daily_usage < 0").select("space_id", after.alias("usage_date")).distinct().where(F.col("usage_date") <= F.lit(last))
+             .join(daily, ["space_id", "usage_date"], "left_anti"))
+    days = daily.withColumn("_active", F.col("daily_usage")).unionByName(quiet.withColumn("daily_usage", F.lit(0.0)), allowMissingColumns=True)
+
+    space = Window.partitionBy("space_id")
+    before = space.orderBy(F.unix_date("usage_date")).rangeBetween(-baseline_days, -1)
+    days = days.select("*", F.min("usage_date").over(space).alias("_first"), F.count("_active").over(before).alias("_n"),
+                       F.avg("_active").over(before).alias("_mean"), F.var_pop("_active").over(before).alias("_var"))
+    n, mean = F.col("_n"), F.col("_mean") * F.col("_n") / baseline_days
+    squares = n * (F.col("_var") + (F.col("_mean") - mean) ** 2) + (baseline_days - n) * mean ** 2
+    days = days.withColumn("baseline_mean", mean).withColumn("baseline_stddev", F.sqrt(squares / baseline_days))
+    judged = (F.col("_first") <= F.date_sub("usage_date", baseline_days)) & (n >= least_active)
+    return (days.where(judged & (F.col("daily_usage") > F.col("baseline_mean") + deviations * F.col("baseline_stddev")))
+            .select("space_id", "usage_date", "daily_usage", "baseline_mean", "baseline_stddev"))

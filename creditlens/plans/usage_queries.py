@@ -210,18 +210,18 @@ def usage_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what the queries above return, over the same tables
 # registered as views under their own names.  Tests compare each query with its statement.
 
-_DAY = "(DATE '1970-01-01' + CAST(floor(epoch_ms({ts}) / 86400000) AS INTEGER))"
+DAY_SQL = "(DATE '1970-01-01' + CAST(floor(epoch_ms({ts}) / 86400000) AS INTEGER))"
 _PSTART = "CAST(CAST(date_trunc('month', {d} - 21) AS DATE) + 21 AS DATE)"
 
 
 def _period_sql(ts: str) -> tuple[str, str]:
-    d = _DAY.format(ts=ts)
+    d = DAY_SQL.format(ts=ts)
     start = _PSTART.format(d=d)
     return (f"(({start} - DATE '1970-01-01') * CAST(86400000 AS BIGINT))",
             f"((CAST({start} + INTERVAL 1 MONTH AS DATE) - DATE '1970-01-01') * CAST(86400000 AS BIGINT))")
 
 
-_S, _E = _period_sql("ts")
+PERIOD_START_SQL = _S, _E = _period_sql("ts")
 
 FIRST_DELIVERIES_SQL = f"""
 first_delivery AS (
@@ -381,7 +381,7 @@ FROM first_delivery WHERE space_id IS NOT NULL GROUP BY ALL
 
 USAGE_DAILY_BY_SPACE_SQL = f"""
 WITH {FIRST_DELIVERIES_SQL}
-SELECT space_id, CAST({_DAY.format(ts="ts")} AS DATE) AS usage_date, coalesce(sum(amount), 0) AS total_usage,
+SELECT space_id, CAST({DAY_SQL.format(ts="ts")} AS DATE) AS usage_date, coalesce(sum(amount), 0) AS total_usage,
   count(*) AS event_count, count(DISTINCT entity_id) AS entity_count, count(DISTINCT user_id) AS user_count
 FROM first_delivery WHERE space_id IS NOT NULL GROUP BY ALL
 """
@@ -473,7 +473,7 @@ FROM totals
 USAGE_RUNNING_TOTAL_SQL = f"""
 WITH {FIRST_DELIVERIES_SQL},
 daily AS (
-  SELECT space_id, CAST({_DAY.format(ts="ts")} AS DATE) AS usage_date, service_period_start_ms, coalesce(sum(amount), 0) AS day_usage
+  SELECT space_id, CAST({DAY_SQL.format(ts="ts")} AS DATE) AS usage_date, service_period_start_ms, coalesce(sum(amount), 0) AS day_usage
   FROM first_delivery WHERE space_id IS NOT NULL GROUP BY ALL
 )
 SELECT *, sum(day_usage) OVER (PARTITION BY space_id, service_period_start_ms ORDER BY usage_date

@@ -46,6 +46,12 @@ def test_long_and_double_widen(spark):
     assert dict(df.dtypes)["a"] == "double" and [r["a"] for r in rows] == [1.0, 2.5]
 
 
+def test_integers_beyond_64_bits_keep_their_digits(spark):
+    df, rows = _normalise(spark, '[{"n":12345678901234567890,"m":12345678901234567890,"l":[12345678901234567890]},{"n":7,"m":0.5}]')
+    assert dict(df.dtypes)["n"] == "decimal(38,0)" and [int(r["n"]) for r in rows] == [12345678901234567890, 7]
+    assert [r["m"] for r in rows] == ["12345678901234567890", "0.5"] and rows[0]["l"] == "[12345678901234567890]"
+
+
 def test_mixed_types_become_text(spark):
     df, rows = _normalise(spark, '[{"a":1},{"a":"x"}]')
     assert dict(df.dtypes)["a"] == "string" and [r["a"] for r in rows] == ["1", "x"]
