@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from creditlens.plans import history_queries, ingest_queries, insight_queries, response_queries, stream_queries, usage_queries
+from creditlens.plans import billing_queries, history_queries, ingest_queries, insight_queries, response_queries, stream_queries, usage_queries
 
-MODULES = (usage_queries, response_queries, history_queries, ingest_queries, insight_queries, stream_queries)
+MODULES = (usage_queries, billing_queries, response_queries, history_queries, ingest_queries, insight_queries, stream_queries)
 
 
 def available() -> dict:
