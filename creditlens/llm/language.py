@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,12 +13,36 @@ from pyspark.sql import functions as F
 from creditlens.session import saved
 
 TRIGRAMS = 1 << 16
-HIDDEN_PARTS = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
-DECLARED = r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})"
+HIDDEN = re.compile(r"<(?:(script|style)\b|(!--))?", re.IGNORECASE)
+HIDDEN_ENDS = {"script": re.compile(r"</script\s*>", re.IGNORECASE), "style": re.compile(r"</style\s*>", re.IGNORECASE), "!--": re.compile("-->"), "": re.compile(">")}
+ENTITY = re.compile(r"&#?\w+;", re.ASCII)
+DECLARED = r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})"
 # Host name levels, from the widest: the address suffix, the domain and the whole host.
 LEVELS = ("suffix", "domain", "host")
 
 
+def visible_text(html: str) -> str:
+    """Markup without tags, comments, scripts, styles and character references, each replaced by a space.
+
+    An end that is missing once is missing for all that follows, so it is looked for only once and the
+    time grows with the length of the page, however broken its markup.
+    """
+    parts, at, missing = [], 0, set()
+    while found := HIDDEN.search(html, at):
+        parts.append(html[at:found.start()])
+        for kind in dict.fromkeys(((found[1] or found[2] or "").lower(), "")):
+            end = None if kind in missing else HIDDEN_ENDS[kind].search(html, found.end())
+            if end:
+                parts.append(" ")
+                at = end.end()
+                break
+            missing.add(kind)
+        else:
+            parts.append("<")
+            at = found.start() + 1
+    return ENTITY.sub(" ", "".join(parts) + html[at:])
+
+
 def _trigrams(text: str) -> np.ndarray:
     """Each three bytes in a row of the lower-cased text, hashed to 16 bits."""
     b = np.frombuffer(b" " + " ".join(text.lower().split()).encode() + b" ", np.uint8).astype(np.uint32)
@@ -64,8 +89,8 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_share: float = 0.1, s
     pages, each as strong as ``smoothing`` pages; the page itself is left out of these counts.
     All counts are sums over all pages, of what their text alone says.
 
-    Null or empty markup says nothing, and pages without an address share a host of their own.
-    Repeated rows are each returned.  Without any training text lang is null.
+    Null or empty markup says nothing, pages of any length are read whole, and pages without an address share a host of their own.
+    Of equally likely languages the first by code point counts.  Repeated rows are each returned.  Without any training text lang is null.
     """
     langs, model = train_text_model(docs, language_docs)
     if not langs:
@@ -75,14 +100,15 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_share: float = 0.1, s
 
     @F.pandas_udf("array<double>")
     def evidence(texts: pd.Series) -> pd.Series:
-        """Log likelihoods of a text, 0 for its best language."""
+        """Log likelihoods of a page's visible text, 0 for its best language."""
+        texts = texts.map(visible_text)
         rows = [np.bincount(_trigrams(t), minlength=TRIGRAMS) @ model if len(t) > TRIGRAMS else model[_trigrams(t)].sum(axis=0) for t in texts]
         return pd.Series([text_share * (r - r.max()) for r in rows])
 
     html, host = F.coalesce("html", F.lit("")), F.lower(F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")))
     read = pages.select(
         "page_id", F.lower(F.regexp_extract(html, DECLARED, 1)).alias("declared"), host.alias("host"),
-        evidence(F.regexp_replace(html, HIDDEN_PARTS, " ")).alias("text"))
+        evidence(html).alias("text"))
     read = read.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
     total = sum((F.exp(F.col("text")[k]) for k in each), F.lit(0.0))
     read = saved(read.select("*", *[(F.exp(F.col("text")[k]) / total).alias(f"p{k}") for k in each]), "page-evidence")

@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import time
 
 import pytest
 import xxhash
@@ -248,6 +250,17 @@ def test_quality_learns_from_every_passage(spark, monkeypatch):
     assert seen == [100, 1]
 
 
+def test_visible_text_of_broken_and_very_long_pages():
+    pages = ["a<b>c</b>d", "x<script>if (a<b) </b></SCRIPT >y<style>p</style>z", "a<!-- <b> -->b", "a < b", "a<script>b<i>c", "<!--a<b>c", "&amp;x&#39;&nope", "<>a<", "",
+             "<scripts>a</scripts>"]
+    plain = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|(?a:&#?\w+;)"
+    assert [language.visible_text(p) for p in pages] == [re.sub(plain, " ", p) for p in pages]
+    start = time.monotonic()
+    for part in ("<", "<script>", "<!--", "<html "):
+        language.visible_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 20
+
+
 def test_page_languages_include_rare_ones(spark):
     common, rare = "the house and the tree of this with that ", "talo ja puu jossa on myös järvi "
     docs = spark.createDataFrame([(i, common * 3, "en") for i in range(6000)] + [(6000, rare * 3, "fi")], "doc_id long, text string, lang string")
