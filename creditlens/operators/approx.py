@@ -3,6 +3,10 @@ per-space trend forecast."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,18 +47,44 @@ def approx_usage_quantiles(events: DataFrame) -> DataFrame:
                       F.col("_q")[2].alias("p99"))
 
 
-def approx_heavy_hitters(events: DataFrame, *, min_share: float = 0.01) -> DataFrame:
-    """Entities whose positive usage is at least ``min_share`` of their period's positive usage.
+def _heavy_counters(size: int):
+    """Reduce (period, entity, amount) batches to the period's total and at most ``size`` counters a period."""
+    keys = [START, "entity_id"]
+
+    def trimmed(kept: pd.Series) -> pd.Series:
+        for start, n in kept.groupby(level=0).size().items():
+            if n > size:
+                own = kept.index.get_level_values(0) == start
+                least = np.partition(kept[own].to_numpy(), n - size - 1)[n - size - 1]
+                kept = kept.where(~own, kept - least)
+        return kept[kept > 0]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, totals = None, None
+        for frame in frames:
+            new, all_new = frame.groupby(keys)["amount"].sum(), frame.groupby(START)["amount"].sum()
+            kept = trimmed(new if kept is None else pd.concat([kept, new]).groupby(level=[0, 1]).sum())
+            totals = all_new if totals is None else totals.add(all_new, fill_value=0.0)
+        if kept is not None:
+            yield kept.reset_index()
+            yield totals.reset_index().assign(entity_id=None)[[*keys, "amount"]]
+
+    return run
+
+
+def approx_heavy_hitters(events: DataFrame, *, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
+    """Entities whose positive usage is about ``min_share`` or more of their period's positive usage.
 
-    Entity totals come from one hash aggregation with map-side combining (hot entities collapse
-    to one partial row per task); the per-period totals are one row per period.  Shares are
-    exact, which is within any tolerance an approximate summary would be held to.
+    Each task keeps a weighted Misra-Gries summary: the ``counters`` largest entities of a period, less
+    what the others took from them.  Summaries add up, so neither a task nor the shuffle behind it
+    holds a counter for every entity.  A share is at most 1 / ``counters`` too low and never too high.
     """
     ev = U.counted_events(events, ["space_id", "entity_id", "amount"], need=("space_id", "entity_id", "amount"))
-    ev = ev.where(F.col("amount") > 0)
-    per_entity = ev.groupBy(START, "entity_id").agg(F.sum("amount").alias("_t"))
-    per_period = per_entity.groupBy(START).agg(F.sum("_t").alias("_p"))
-    out = per_entity.join(per_period, START).withColumn("approx_share", F.col("_t") / F.col("_p"))
+    ev = ev.where(F.col("amount") > 0).select(START, "entity_id", "amount")
+    found = ev.mapInPandas(_heavy_counters(counters), ev.schema).groupBy(START, "entity_id").agg(F.sum("amount").alias("_t"))
+    found = saved(found, "heavy-counters")
+    periods = found.where("entity_id IS NULL").select(START, F.col("_t").alias("_p"))
+    out = found.where("entity_id IS NOT NULL").join(periods, START).withColumn("approx_share", F.col("_t") / F.col("_p"))
     return out.where(F.col("approx_share") >= F.lit(min_share)).select(START, "entity_id", "approx_share")
 
 

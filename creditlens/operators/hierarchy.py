@@ -1,4 +1,4 @@
-"""Roll usage up the entity parent chain.
+"""Totals over entities and all they contain: usage up the parent chain, and idle groups to archive.
 
 Depth comes from pointer jumping: every round each entity replaces its ancestor pointer with
 its ancestor's pointer and adds the distance, so a chain of depth D is resolved in log2(D)
@@ -10,6 +10,9 @@ ancestor/descendant pairs are ever materialised.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +37,22 @@ def own_usage(events: DataFrame) -> DataFrame:
     return ev.groupBy("entity_id").agg(F.sum("amount").alias("_own"))
 
 
-def entity_depths(entities: DataFrame) -> DataFrame:
-    """(entity_id, space_id, parent, depth): ``parent`` is the parent id when that entity exists."""
-    spark = entities.sparkSession
-    checkpoint_dir(spark)
+def with_parents(entities: DataFrame, *values: str) -> DataFrame:
+    """(entity_id, space_id, parent, values...): ``parent`` is the parent id when that entity exists."""
     ids = entities.select(F.col("entity_id").alias("_pid"))
-    base = entities.select("entity_id", "space_id", "parent_id")
+    base = entities.select("entity_id", "space_id", "parent_id", *values)
     # Top-level rows (null parent) skip the join, so they do not all hash to one reducer.
     with_parent = (base.where(F.col("parent_id").isNotNull())
                    .join(ids, F.col("parent_id") == F.col("_pid"), "left")
-                   .select("entity_id", "space_id", F.col("_pid").alias("parent")))
-    top = base.where(F.col("parent_id").isNull()).select("entity_id", "space_id", F.lit(None).cast("string").alias("parent"))
-    nodes = with_parent.unionByName(top).checkpoint()
+                   .select("entity_id", "space_id", F.col("_pid").alias("parent"), *values))
+    top = base.where(F.col("parent_id").isNull()).select("entity_id", "space_id", F.lit(None).cast("string").alias("parent"), *values)
+    return with_parent.unionByName(top)
+
+
+def entity_depths(entities: DataFrame) -> DataFrame:
+    """(entity_id, space_id, parent, depth) of every entity; see ``with_parents``."""
+    checkpoint_dir(entities.sparkSession)
+    nodes = with_parents(entities).checkpoint()
     limit = _round_limit(nodes.count())
     cur = nodes.select("entity_id", F.col("parent").alias("anc"),
                        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"))
@@ -61,25 +68,29 @@ def entity_depths(entities: DataFrame) -> DataFrame:
     return nodes.join(cur.select("entity_id", F.col("dist").cast("int").alias("depth")), "entity_id")
 
 
-def subtree_sums(nodes: DataFrame, value_col: str, *, n_entities: int | None = None) -> DataFrame:
-    """(entity_id, subtree) where subtree is the sum of ``value_col`` over the entity and all its
-    descendants, by doubling: after round r each entity holds the sum over its descendants less
-    than 2^r steps below it; each round adds those partial sums to the 2^r-th ancestors and
-    doubles the pointers, so log2(depth) rounds finish any chain."""
-    cur = nodes.select("entity_id", F.col("parent").alias("anc"), F.col(value_col).cast("double").alias("acc"))
-    limit = _round_limit(nodes.count() if n_entities is None else n_entities)
+def subtree_totals(nodes: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = ()) -> DataFrame:
+    """(entity_id, columns...): each column summed, or its maximum, over the entity and all its descendants.
+
+    By doubling: after round r each entity holds the totals over its descendants less than 2^r steps
+    below it; each round adds those partial totals to the 2^r-th ancestors and doubles the pointers,
+    so log2(depth) rounds finish any chain.  Sums must not be null; nulls don't count in a maximum.
+    """
+    values = [*sums, *maxima]
+    cur = nodes.select("entity_id", F.col("parent").alias("anc"), *values)
+    limit = _round_limit(nodes.count())
     rounds = 0
     while not cur.where(F.col("anc").isNotNull()).isEmpty():
         rounds = _next_round(rounds, limit)
-        lifted = (cur.where(F.col("anc").isNotNull())
-                  .groupBy(F.col("anc").alias("_to")).agg(F.sum("acc").alias("_add")))
+        lifted = (cur.where(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("_to"))
+                  .agg(*[F.sum(c).alias(f"_add_{c}") for c in sums], *[F.max(c).alias(f"_add_{c}") for c in maxima]))
         jump = cur.select(F.col("entity_id").alias("_via"), F.col("anc").alias("_next"))
         done = cur.where(F.col("anc").isNull()).withColumns({"_via": F.lit(None).cast("string"), "_next": F.lit(None).cast("string")})
         with_jump = cur.where(F.col("anc").isNotNull()).join(jump, F.col("anc") == F.col("_via"), "left").unionByName(done)
         nxt = with_jump.join(lifted, F.col("entity_id") == F.col("_to"), "left")
         cur = nxt.select("entity_id", F.col("_next").alias("anc"),
-                         (F.col("acc") + F.coalesce(F.col("_add"), F.lit(0.0))).alias("acc")).checkpoint()
-    return cur.select("entity_id", F.col("acc").alias("subtree"))
+                         *[(F.col(c) + F.coalesce(F.col(f"_add_{c}"), F.lit(0))).alias(c) for c in sums],
+                         *[F.greatest(c, f"_add_{c}").alias(c) for c in maxima]).checkpoint()
+    return cur.select("entity_id", *values)
 
 
 def usage_rollup_to_ancestors(events: DataFrame, entities: DataFrame) -> DataFrame:
@@ -87,6 +98,25 @@ def usage_rollup_to_ancestors(events: DataFrame, entities: DataFrame) -> DataFra
     depths = entity_depths(entities)
     nodes = (depths.join(own_usage(events), "entity_id", "left")
              .withColumn("own_usage", F.coalesce(F.col("_own"), F.lit(0.0))).drop("_own")).checkpoint()
-    sums = subtree_sums(nodes, "own_usage", n_entities=entities.count())
-    return nodes.join(sums, "entity_id").select("entity_id", "space_id", "depth", "own_usage",
-                                                F.col("subtree").alias("subtree_usage"))
+    sums = subtree_totals(nodes.withColumn("subtree_usage", F.col("own_usage")), ["subtree_usage"])
+    return nodes.join(sums, "entity_id").select("entity_id", "space_id", "depth", "own_usage", "subtree_usage")
+
+
+def archive_candidates(events: DataFrame, entities: DataFrame, cutoff: datetime) -> DataFrame:
+    """The largest groups of nested entities that nobody has used since ``cutoff``.
+
+    A group is an entity with all its descendants.  It is idle if all of them were created before the
+    cut-off and have no usage at or after it.  A group inside a larger idle one is not listed, nor is one
+    whose entities are all archived.
+    """
+    checkpoint_dir(entities.sparkSession)
+    used = events.where(F.col("entity_id").isNotNull()).groupBy("entity_id").agg(F.max("ts").alias("last_used_at"))
+    known = with_parents(entities, "name", "created_at", "archived").join(used, "entity_id", "left")
+    busy = (F.col("created_at") >= F.lit(cutoff)) | F.coalesce(F.col("last_used_at") >= F.lit(cutoff), F.lit(False))
+    nodes = known.select("entity_id", "space_id", "parent", "name", "last_used_at", busy.cast("int").alias("busy"), F.lit(1).cast("long").alias("entity_count"),
+                         (~F.coalesce("archived", F.lit(False))).cast("long").alias("unarchived_count")).checkpoint()
+    idle = subtree_totals(nodes, ["entity_count", "unarchived_count"], ["busy", "last_used_at"]).where("busy = 0").drop("busy").checkpoint()
+    groups = nodes.select("entity_id", "space_id", "parent", "name").join(idle, "entity_id")
+    inside = groups.where("parent IS NOT NULL").join(idle.select(F.col("entity_id").alias("parent")), "parent", "left_anti")
+    return (groups.where("parent IS NULL").unionByName(inside).where("unarchived_count > 0")
+            .select("entity_id", "space_id", "name", "entity_count", "unarchived_count", "last_used_at"))

@@ -402,6 +402,31 @@ def new_entities_per_period(events: DataFrame) -> DataFrame:
                       (F.col("active_entities") - F.col("new_entities")).alias("returning_entities"))
 
 
+def user_retention(events: DataFrame) -> DataFrame:
+    """How many of the users who started in a billing period were active in each period since.
+
+    Every user is reduced to the set of their periods, which has one entry a month at most, so events
+    are shuffled once and what follows has a row for each pair of periods.  Periods up to the latest
+    instant in ``events`` are listed, also those without activity.
+    """
+    start, _ = period_bounds_ms("ts")
+    users = (events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(start).alias("_active"))
+             .withColumn("cohort_start_ms", F.array_min("_active")))
+
+    def months_since(later: Column) -> Column:
+        return F.months_between(ms_to_utc_date(later), ms_to_utc_date("cohort_start_ms")).cast("long")
+
+    counts = saved(users.select("cohort_start_ms", F.explode("_active").alias("_start"))
+                   .groupBy("cohort_start_ms", "_start").agg(F.count(F.lit(1)).alias("active_users"))
+                   .select("cohort_start_ms", months_since(F.col("_start")).alias("periods_later"), "active_users"), "retention-counts")
+    last = events.agg(F.max("ts").alias("ts")).select(start).first()[0]
+    cohorts = counts.where("periods_later = 0").select("cohort_start_ms", F.col("active_users").alias("cohort_users"))
+    listed = cohorts.withColumn("periods_later", F.explode(F.sequence(F.lit(0).cast("long"), months_since(F.lit(last)))))
+    return (listed.join(counts, ["cohort_start_ms", "periods_later"], "left")
+            .select("cohort_start_ms", "periods_later", "cohort_users", F.coalesce("active_users", F.lit(0)).alias("active_users"))
+            .withColumn("retention", F.col("active_users") / F.col("cohort_users")))
+
+
 def entity_lifetime_usage(events: DataFrame) -> DataFrame:
     ev = counted_events(events, ["space_id", "entity_id", "amount"], need=("space_id", "entity_id"))
     return ev.groupBy("space_id", "entity_id").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import approx as A
@@ -9,6 +11,8 @@ from creditlens.operators import hierarchy as H
 from creditlens.session import configure
 from creditlens.sources import tables as T
 
+IDLE_SINCE = datetime(2024, 11, 22, tzinfo=timezone.utc)
+
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct acting users per space and period from a bounded sketch, exact for small counts."""
@@ -40,6 +44,12 @@ def usage_rollup_to_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.usage_rollup_to_ancestors(T.usage_events(spark, data_dir), T.entities(spark, data_dir))
 
 
+def archive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest groups of nested entities that nobody has used since ``IDLE_SINCE``."""
+    configure(spark)
+    return H.archive_candidates(T.usage_events(spark, data_dir), T.entities(spark, data_dir), IDLE_SINCE)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the same tables, for tests.
 
@@ -92,3 +102,23 @@ sub AS (SELECT up.ancestor AS entity_id, sum(own.own_usage) AS subtree_usage FRO
 SELECT own.entity_id, own.space_id, depth.depth, own.own_usage, sub.subtree_usage
 FROM own JOIN depth USING (entity_id) JOIN sub USING (entity_id)
 """
+
+ARCHIVE_CANDIDATES_SQL = """
+WITH RECURSIVE
+used AS (SELECT entity_id, max(ts) AS last_ts FROM usage_events GROUP BY ALL),
+nodes AS (
+  SELECT e.*, p.entity_id AS parent, u.last_ts, e.created_at >= TIMESTAMPTZ '2024-11-22 00:00:00+00' OR coalesce(u.last_ts >= TIMESTAMPTZ '2024-11-22 00:00:00+00', false) AS busy
+  FROM entities e LEFT JOIN entities p ON p.entity_id = e.parent_id LEFT JOIN used u ON u.entity_id = e.entity_id
+),
+up(entity_id, ancestor) AS (
+  SELECT entity_id, entity_id FROM nodes
+  UNION ALL
+  SELECT up.entity_id, n.parent FROM up JOIN nodes n ON n.entity_id = up.ancestor WHERE n.parent IS NOT NULL
+),
+idle AS (
+  SELECT up.ancestor AS entity_id, count(*) AS entity_count, count(*) FILTER (WHERE n.archived IS NOT TRUE) AS unarchived_count, max(n.last_ts) AS last_used_at
+  FROM up JOIN nodes n USING (entity_id) GROUP BY ALL HAVING NOT bool_or(n.busy)
+)
+SELECT entity_id, n.space_id, n.name, entity_count, unarchived_count, last_used_at FROM idle JOIN nodes n USING (entity_id)
+WHERE unarchived_count > 0 AND (n.parent IS NULL OR n.parent NOT IN (SELECT entity_id FROM idle))
+"""

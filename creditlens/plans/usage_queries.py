@@ -182,6 +182,12 @@ def new_entities_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.new_entities_per_period(T.usage_events(spark, data_dir))
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who started in each billing period, how many were active in each period since."""
+    configure(spark)
+    return U.user_retention(T.usage_events(spark, data_dir))
+
+
 def entity_lifetime_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime usage, event count, first and last use and active periods of every entity."""
     configure(spark)
@@ -512,3 +518,18 @@ parsed AS (
 SELECT service_period_start_ms, feature, sum(amount) AS total_usage, count(*) AS event_count, sum(tokens) AS total_tokens
 FROM parsed GROUP BY ALL
 """
+
+USER_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, {_S} AS start FROM usage_events WHERE user_id IS NOT NULL),
+cohort AS (SELECT user_id, min(start) AS cohort_start_ms FROM active GROUP BY ALL),
+size AS (SELECT cohort_start_ms, count(*) AS cohort_users FROM cohort GROUP BY ALL),
+listed AS (
+  SELECT *, unnest(generate_series(0, date_diff('month', make_timestamp(cohort_start_ms * 1000), make_timestamp((SELECT max({_S}) FROM usage_events) * 1000)))) AS periods_later FROM size
+),
+counted AS (
+  SELECT cohort_start_ms, date_diff('month', make_timestamp(cohort_start_ms * 1000), make_timestamp(start * 1000)) AS periods_later, count(*) AS n
+  FROM active JOIN cohort USING (user_id) GROUP BY ALL
+)
+SELECT cohort_start_ms, periods_later, cohort_users, coalesce(n, 0) AS active_users, coalesce(n, 0) / cohort_users AS retention
+FROM listed LEFT JOIN counted USING (cohort_start_ms, periods_later)
+"""

@@ -1,6 +1,8 @@
 """Parent-chain rollup on a hand-built tree (made up for the test): deep chain, fan-out, dangling parent."""
 
-from creditlens.operators.hierarchy import entity_depths, subtree_sums
+import datetime as dt
+
+from creditlens.operators.hierarchy import archive_candidates, entity_depths, subtree_totals
 
 
 def test_depths_and_subtree_sums_match_brute_force(spark):
@@ -24,7 +26,7 @@ def test_depths_and_subtree_sums_match_brute_force(spark):
 
     assert {k: v[0] for k, v in depths.items()} == {k: depth(k) for k in parents}
     nodes = spark.createDataFrame([(k, depths[k][1], own[k]) for k in parents], "entity_id string, parent string, own double")
-    got = {r["entity_id"]: r["subtree"] for r in subtree_sums(nodes, "own").collect()}
+    got = {r["entity_id"]: r["own"] for r in subtree_totals(nodes, ["own"]).collect()}
     want = {k: 0.0 for k in parents}
     for k in parents:
         x = k
@@ -39,3 +41,15 @@ def test_parent_cycle_is_reported(spark):
     ents = spark.createDataFrame([("a", "s", "b"), ("b", "s", "a")], "entity_id string, space_id string, parent_id string")
     with pytest.raises(ValueError):
         entity_depths(ents)
+
+
+def test_only_the_largest_idle_groups_are_listed(spark):
+    old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    rows = [("top", None, old, None), ("busy", "top", old, None), ("idle", "busy", old, None), ("child", "idle", old, True),  # one chain
+            ("archived", None, old, True), ("late", None, new, None), ("under-late", "late", old, False), ("orphan", "deleted", old, None)]
+    entities = spark.createDataFrame([(i, "s", p, i.upper(), at, a) for i, p, at, a in rows],
+                                     "entity_id string, space_id string, parent_id string, name string, created_at timestamp, archived boolean")
+    events = spark.createDataFrame([("busy", new), ("child", old), ("child", dt.datetime(2024, 2, 1)), (None, new)], "entity_id string, ts timestamp")
+    got = archive_candidates(events, entities, dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)).collect()
+    assert {tuple(r) for r in got} == {("idle", "s", "IDLE", 2, 1, dt.datetime(2024, 2, 1)), ("under-late", "s", "UNDER-LATE", 1, 1, None),
+                                       ("orphan", "s", "ORPHAN", 1, 1, None)}
