@@ -100,14 +100,14 @@ def gather_record_map(responses: DataFrame) -> DataFrame:
                     F.when(is_object(rec), string_member(rec, json_path(["id"]))).alias("record_id"))
 
 
-def exploded_entities(responses: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
+def exploded_entities(responses: DataFrame, *, keep: Sequence[str] = (), keys: tuple[str, ...] = ENVELOPE_KEYS) -> DataFrame:
     """One row per list element (``entity_index`` from 0), or one row with -1 when the list is empty.
 
     Adds ``entity`` (variant, NULL on the -1 row) and ``fallback_text`` (the reply text on the
     -1 row, NULL otherwise) next to the columns in ``keep``.  The reply text is reduced to
     ``fallback_text`` before the explode, so entity rows never carry a copy of the whole reply.
     """
-    r = with_entity_list(responses)
+    r = with_entity_list(responses, keys)
     r = r.withColumn("_fallback_text", F.when(F.size("records") == 0, F.col("payload")))
     x = r.select(*keep, "response_id", "_fallback_text", F.posexplode_outer("records").alias("_pos", "_rec"))
     return x.select(*keep, "response_id",
@@ -387,14 +387,24 @@ def responses_to_rows(responses: DataFrame, columns: Sequence[EntityColumn] | No
     if columns is None:
         columns = discovered_schema(src)
     x = exploded_entities(src, keep=("space_id", "ingested_at", START, END))
-    e = F.col("entity")
-    cols = [iso_utc_text("ingested_at").alias("ingested_at"), F.col("space_id"), F.col(START), F.col(END),
-            F.col("entity_index")]
-    for c in sorted(columns, key=lambda c: c.name):
-        cols.append(typed_value(member(e, c.path), c.spark_type)
-                    .cast(c.output_type).alias(c.name))
-    cols.append(F.col("fallback_text").alias(RESPONSE_JSON))
-    return x.select(*cols)
+    return x.select(*run_metadata(), "entity_index", *entity_columns(columns), F.col("fallback_text").alias(RESPONSE_JSON))
+
+
+def entity_columns(columns: Sequence[EntityColumn]) -> list[Column]:
+    """Flat columns, in order of name, read from ``entity``."""
+    return [typed_value(member(F.col("entity"), c.path), c.spark_type).cast(c.output_type).alias(c.name)
+            for c in sorted(columns, key=lambda c: c.name)]
+
+
+def recovered_rows(fallbacks: DataFrame, keys: tuple[str, ...], columns: Sequence[EntityColumn] = HISTORY_SCHEMA) -> DataFrame:
+    """Fallback rows of the history with their stored reply searched again for an entity list under ``keys``.
+
+    A reply that has entities gives a row for each, stamped like the fallback row; one without gives
+    the fallback row again.
+    """
+    stored = fallbacks.withColumn("response_id", F.lit("")).withColumn("payload", F.col(RESPONSE_JSON))
+    x = exploded_entities(stored, keep=("ingested_at", "space_id", START, END), keys=keys)
+    return x.select("ingested_at", "space_id", START, END, "entity_index", *entity_columns(columns), F.col("fallback_text").alias(RESPONSE_JSON))
 
 
 def schema_paths(responses: DataFrame, obs: DataFrame | None = None) -> DataFrame:

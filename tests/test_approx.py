@@ -5,7 +5,9 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from creditlens.operators.approx import approx_heavy_hitters
 from creditlens.plans import insight_queries as xq
 from compare import duckdb_rows
 
@@ -68,5 +70,15 @@ def test_heavy_hitters_report_every_large_share(spark, data_dir):
         assert share[k] >= 0.009 and abs(v - share[k]) <= 0.001
 
 
+def test_heavy_hitters_are_found_with_few_counters(spark):
+    # Made up for the test: two heavy entities among 3000 small ones, spread over many tasks.
+    rows = [(k, f"small{k}", 1.0) for k in range(3000)] + [(3000 + k, "big", 10.0) for k in range(200)] + [(4000, "once", 1500.0)]
+    events = spark.createDataFrame(rows, "event_id long, entity_id string, amount double").withColumns(
+        {"space_id": F.lit("s"), "ts": F.lit("2024-01-01").cast("timestamp"), "received_at": F.lit("2024-01-01").cast("timestamp")})
+    got = {r["entity_id"]: r["approx_share"] for r in approx_heavy_hitters(events, min_share=0.2, counters=50).collect()}
+    assert set(got) == {"big", "once"}
+    assert all(0 <= exact - got[k] <= 1 / 50 for k, exact in (("big", 2000 / 6500), ("once", 1500 / 6500)))
+
+
 def test_duckdb_available():
     assert duckdb.__version__

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import responses as R
 from creditlens.operators import usage as U
 from creditlens.sources import tables as T
+from creditlens.sources.versions import read_version
 from creditlens.streaming import response_streams as RS
 from creditlens.streaming import usage_streams as US
 
@@ -55,6 +56,16 @@ def test_totals_survive_restarts(spark, scratch, odd_dir):
     assert bad.count() == 0
 
 
+def test_a_retried_batch_adds_nothing(spark, scratch):
+    totals = spark.createDataFrame([("s", 0, "e", 2.0), ("t", 0, "e", 3.0)], "space_id string, service_period_start_ms long, entity_id string, total_usage double")
+    store = os.path.join(scratch, "store")
+    for batch_id in (0, 0, 1, 1):
+        US.take_in(totals, store, "checkpoint", batch_id)
+    US.take_in(totals.where("space_id = 't'"), store, "checkpoint", 2)
+    got = read_version(spark, store, table=US.TOTALS)
+    assert {r["space_id"]: r["total_usage"] for r in got.collect()} == {"s": 4.0, "t": 9.0}
+
+
 def test_dedup_stream_emits_each_event_once(spark, scratch, odd_dir):
     events = T.usage_events(spark, odd_dir)
     stage, landing = os.path.join(scratch, "stage"), os.path.join(scratch, "landing")
