@@ -71,8 +71,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points all larger neighbours of a node at its least neighbour, then all smaller
     ones, until every node hangs on the least node of its component.  Minima are combined before
-    the shuffle, and a node with very many links is one skewed join key, which Spark splits.
-    Each round is a saved table, so lineage stays short.
+    the shuffle and saved before they are joined, so that Spark can split the join of a node with very
+    many links.  Each round is a saved table, so lineage stays short.
     """
     def state(table: DataFrame):
         return table.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -81,9 +81,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = state(edges)
     while before[0]:
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
-        high = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        low = high.groupBy("u").agg(F.min("v").alias("m"))
+        least = saved(both.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m")), "least-neighbours")
+        high = saved(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
+        low = saved(high.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
         edges = saved(high.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                       .union(low.select("u", "m")).distinct(), "links")
         if (now := state(edges)) == before:
@@ -96,10 +96,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """(doc_id, text, label) of up to ``rows`` labelled documents, picked by the hash of their doc_id.
 
-    Documents are found by a broadcast of the picked labels, whose size ``rows`` bounds.  Null
-    labels are left out, the larger of several labels counts, and null texts are empty.
+    Where fewer than an eighth of these have label 0 or 1, more of that label are added, up to an
+    eighth of ``rows``, so that a rare label is learned too.  Documents are found by a broadcast of the
+    picked labels, whose number is bounded so.  Null labels are left out, the larger of several labels
+    counts, and null texts are empty.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    picked = (usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    known = usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+
+    def first(labelled: DataFrame, count: int) -> DataFrame:
+        return labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+
+    picked = first(known, rows).union(first(known.where("label = 0"), rows // 8)).union(first(known.where("label = 1"), rows // 8)).distinct()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")

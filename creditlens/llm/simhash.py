@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from creditlens.session import saved
 
 LOW_BITS = 0x5555555555555555  # the lower bit of each 2-bit segment
 BLOCK_ROWS = 8192
+COPY_COST = 100
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -47,14 +49,27 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     return signed(text)
 
 
-def _masks(bits: int) -> list[int]:
-    """Bit masks of the grid's cells: every choice of 2 zones out of ``bits`` + 2, as signed longs.
+def _equal_zones(rows: int, bits: int) -> int:
+    """How many zones must have equal counts, so that ``rows`` fingerprints take the least work.
 
-    Two fingerprints that differ in at most ``bits`` bits have at least two zones without a difference.
+    More zones make finer cells, so that comparisons don't grow with the square of the rows, but more
+    copies of each row.  A copy costs about as much as ``COPY_COST`` comparisons.
     """
-    edges = np.linspace(0, 32, bits + 3).round().astype(int) * 2
+    def work(equal: int) -> float:
+        cells = 2.0 ** (1.5 * 32 * equal / (bits + equal))  # the count of a 2-bit segment holds 1.5 bits
+        return comb(bits + equal, equal) * (COPY_COST + rows / cells)
+
+    return min(range(2, 7), key=work)
+
+
+def _masks(bits: int, equal: int) -> list[int]:
+    """Bit masks of the grid's cells: every choice of ``equal`` zones out of ``bits`` + ``equal``, as signed longs.
+
+    Two fingerprints that differ in at most ``bits`` bits have at least ``equal`` zones without a difference.
+    """
+    edges = np.linspace(0, 32, bits + equal + 1).round().astype(int) * 2
     zones = [sum(1 << b for b in range(lo, hi)) for lo, hi in zip(edges, edges[1:])]
-    return [int(np.uint64(a | b).astype(np.int64)) for a, b in combinations(zones, 2)]
+    return [int(np.uint64(sum(chosen)).astype(np.int64)) for chosen in combinations(zones, equal)]
 
 
 def _segment_counts(f):
@@ -120,14 +135,14 @@ def fingerprint_groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     Each fingerprint becomes the bit counts of its 2-bit segments, which is a point whose
     Manhattan distance to another is never more than the number of differing bits.  Points meet
-    in the grid cells in which two zones of their counts agree; there the Manhattan distance
+    in the grid cells in which some zones of their counts agree, see ``_equal_zones``; there the Manhattan distance
     rules pairs out and the differing bits decide.  A cell gives a tree over its linked
     fingerprints, not all pairs, so the links grow with the fingerprints.
     """
     even = F.col("print").bitwiseAND(F.lit(LOW_BITS))
     odd = F.shiftrightunsigned("print", 1).bitwiseAND(F.lit(LOW_BITS))
     counts = even.bitwiseXOR(odd).bitwiseOR(F.shiftleft(even.bitwiseAND(odd), 1))  # even + odd in each segment
-    masks = F.explode(F.array(*[F.lit(m) for m in _masks(max_bits)]))
+    masks = F.explode(F.array(*[F.lit(m) for m in _masks(max_bits, _equal_zones(prints.count(), max_bits))]))
     points = prints.select("print", counts.alias("counts"), masks.alias("mask"))
     cells = points.select("print", "mask", F.col("counts").bitwiseAND(F.col("mask")).alias("cell"))
     keys = ["mask", "cell", "lo", "hi"]
@@ -148,7 +163,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
     distinct = saved(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     groups = fingerprint_groups(distinct.select("print"), max_bits).withColumnRenamed("node", "print")
     named = distinct.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    least = saved(named.groupBy("component").agg(F.min("first").alias("component_id")), "first-of-components")
     ids = named.join(least, "component").select("print", "component_id")
     return prints.join(ids, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -16,15 +16,19 @@ SAMPLE_ROWS = 16_384  # rows a rotation or the cells of an index are fitted on
 def usable_vectors(table: DataFrame) -> DataFrame:
     """(vec_id, v): one row per vec_id, v an array of doubles.
 
-    Left out: rows without a vec_id, vectors that are null, empty or hold null or non-finite
-    components, and vectors of another length than most.  Rows that repeat a vec_id count
-    once, with the least of their vectors.
+    Left out: rows without a vec_id, and vectors that are null, empty or hold null or non-finite
+    components.  Rows that repeat a vec_id count once, with the least of their vectors.
     """
     v = F.transform("embedding", lambda x: x.cast("double"))
     bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = table.select("vec_id", v.alias("v")).where(F.col("vec_id").isNotNull() & F.col("v").isNotNull()).where(~bad & (F.size("v") > 0))
+    return rows.groupBy("vec_id").agg(F.min("v").alias("v"))
+
+
+def of_usual_length(rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose vector has the commonest length; of equally common ones, the shortest."""
     usual = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (usual["n"] if usual else 0)).groupBy("vec_id").agg(F.min("v").alias("v"))
+    return rows.where(F.size("v") == (usual["n"] if usual else 0))
 
 
 def _sample(rows: DataFrame, limit: int = SAMPLE_ROWS) -> np.ndarray:
@@ -81,8 +85,8 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 10, scale: i
     """The ``k`` vectors with the highest inner product for each query, exactly: query_id, rank, vec_id, score.
 
     Components count as floor(scale * x).  Queries are the rows for which ``is_query`` holds, and a
-    query never finds itself; ties go to the smaller vec_id.  Scores must fit 64 bits.  See ``usable_vectors`` for what
-    takes no part.  A query in a table of one finds nothing.
+    query never finds itself; ties go to the smaller vec_id.  Scores must fit 64 bits.  Vectors of another
+    length than most have no product with the others and take no part, nor does what ``usable_vectors`` leaves out.  A query in a table of one finds nothing.
 
     Vectors are dealt into stripes of ``stripe_rows`` and queries into blocks; each pair of them
     is one task.  It takes its vectors from the longest to the shortest.  The vectors are rotated
@@ -91,7 +95,7 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 10, scale: i
     Only vectors whose bound reaches the k-th best score so far get their exact integer score.
     """
     whole = F.transform("v", lambda x: F.floor(x * scale))
-    rows = saved(usable_vectors(table).select("vec_id", whole.alias("v")), "vectors")
+    rows = of_usual_length(saved(usable_vectors(table).select("vec_id", whole.alias("v")), "vectors"))
     queries = rows.where(is_query)
     n, asked = rows.count(), queries.count()
     if not asked:
@@ -116,8 +120,9 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 10, scale: i
 
 
 def _unit(v: np.ndarray) -> np.ndarray:
-    v = v / np.abs(v).max(axis=1, keepdims=True)  # so that squares neither vanish nor overflow
-    return v / np.sqrt((v * v).sum(axis=1, keepdims=True))
+    most = np.abs(v).max(axis=1, keepdims=True)
+    v = v / np.where(most > 0, most, 1)  # so that squares neither vanish nor overflow
+    return v / np.maximum(np.sqrt((v * v).sum(axis=1, keepdims=True)), 1)  # at least one component is 1
 
 
 def spherical_kmeans(unit: np.ndarray, cells: int, rounds: int = 8, seed: int = 5) -> np.ndarray:
@@ -132,11 +137,19 @@ def spherical_kmeans(unit: np.ndarray, cells: int, rounds: int = 8, seed: int =
     return centres
 
 
+def _of_length(vectors: list[np.ndarray], length: int) -> np.ndarray:
+    """The vectors as rows of ``length`` components: longer ones are cut, shorter ones end in zeros."""
+    out = np.zeros((len(vectors), length))
+    for row, v in zip(out, vectors):
+        row[:len(v)] = v[:length]
+    return out
+
+
 def _nearest_cells(centres: np.ndarray, count: int):
     def run(frames):
         for frame in frames:
             if len(frame):
-                near = _unit(np.stack(frame["v"].to_list())) @ centres.T
+                near = _unit(_of_length(frame["v"].to_list(), centres.shape[1])) @ centres.T
                 top = np.sort(np.argpartition(-near, count - 1, axis=1)[:, :count], axis=1)
                 yield frame.assign(cells=list(top.astype(np.int64)))
 
@@ -176,8 +189,8 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = 0.9, overlap: i
 
     Vectors whose cosine is at least ``min_cosine`` are linked; n_links counts the vectors that a
     vector is linked with, component_id is the smallest vec_id reachable, and kept marks the one
-    vector that stands for its group.  Vectors that are zero, or that ``usable_vectors`` leaves out,
-    link with nothing.  Rows without a vec_id are not returned.
+    vector that stands for its group.  Vectors of different lengths are not linked.  Vectors that are
+    zero, or that ``usable_vectors`` leaves out, link with nothing.  Rows without a vec_id are not returned.
 
     Equal vectors are compared once.  Spherical k-means on a sample of ``SAMPLE_ROWS`` vectors gives
     about as many cells as the square root of the table's rows, up to one for each 16 sampled
@@ -191,11 +204,12 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = 0.9, overlap: i
     every = table.select("vec_id").where("vec_id IS NOT NULL").distinct()
     n = distinct.count()
     if n:
-        unit = _unit(_sample(distinct.withColumnRenamed("id", "vec_id")))
+        unit = _unit(_sample(of_usual_length(distinct.withColumnRenamed("id", "vec_id"))))
         cells = max(1, min(int(n ** 0.5), len(unit) // 16))
         near = distinct.select("id", "copies", "v").mapInPandas(_nearest_cells(spherical_kmeans(unit, cells), min(overlap, cells)), "id long, copies long, v array<double>, cells array<long>")
-        met = meeting_groups(near.withColumn("cell", F.explode("cells")), ["cell"], "id", block_rows)
-        links = saved(met.groupBy("cell", "lo", "hi").applyInPandas(_compare(min_cosine), "a long, b long, links long"), "vector-links")
+        near = near.withColumn("length", F.size("v")).withColumn("cell", F.explode("cells"))
+        met = meeting_groups(near, ["length", "cell"], "id", block_rows)
+        links = saved(met.groupBy("length", "cell", "lo", "hi").applyInPandas(_compare(min_cosine), "a long, b long, links long"), "vector-links")
     else:
         links = table.sparkSession.createDataFrame([], "a long, b long, links long")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("_links"))

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from creditlens.llm import language, mixing, passages, quality, simhash
+from creditlens.llm.common import labelled_sample
 from creditlens.llm.pieces import Sampler, sampled_pieces
 from creditlens.llm.quality import quality_scores
 from creditlens.llm.token_counts import piece_counter, token_counts
@@ -97,7 +98,14 @@ def test_simhash_groups_match_brute_force(spark, odd, empty):
     assert simhash.simhash_groups(empty).count() == 0
 
 
-def test_close_fingerprints_link_over_chains_and_in_large_cells(spark, monkeypatch):
+def test_cells_grow_finer_with_the_table():
+    zones = [simhash._equal_zones(10 ** k, 4) for k in range(3, 12)]
+    assert zones == sorted(zones) and zones[0] == 2 < zones[-1]
+
+
+@pytest.mark.parametrize("zones", [2, 5])
+def test_close_fingerprints_link_over_chains_and_in_large_cells(spark, monkeypatch, zones):
+    monkeypatch.setattr(simhash, "_equal_zones", lambda rows, bits: zones)
     draw = random.Random(2)
     chain = [draw.getrandbits(64)]
     for _ in range(60):
@@ -242,6 +250,13 @@ def test_toxicity_knows_rare_insults_beside_common_ones(spark):
     assert min(scores[:20]) > 0.5 > max(scores[20:])
 
 
+def test_a_rare_label_is_in_the_sample(spark):
+    docs = _documents(spark, [(i, f"text {i}") for i in range(3000)])
+    labels = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000 == 7).cast("int").alias("toxic"))
+    got = [r["label"] for r in labelled_sample(docs, labels, "toxic", 80).collect()]
+    assert sum(got) == 3 and 80 <= len(got) <= 83
+
+
 def test_quality_learns_from_every_passage(spark, monkeypatch):
     seen, train = [], quality.train_attention
     monkeypatch.setattr(quality, "train_attention", lambda bags, y: seen.extend(map(len, bags)) or train(bags, y))

@@ -20,7 +20,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def table(spark, rows):
-    odd = [(900, None), (901, []), (902, [float("nan")] * 16), (903, [0.0] * 16), (904, [1.0] * 3), (905, [None] + [1.0] * 15), (None, rows[0][1]), rows[1]]
+    odd = [(906, [2.0] * 3), (907, [0.0] * 16 + [3.0]), (908, [0.0] * 16 + [1.0]), (900, None), (901, []), (902, [float("nan")] * 16), (903, [0.0] * 16), (904, [1.0] * 3), (905, [None] + [1.0] * 15), (None, rows[0][1]), rows[1]]
     return spark.createDataFrame([(*r, 0, 7, 7) for r in rows + odd], SCHEMA)
 
 
@@ -41,9 +41,15 @@ def test_near_duplicates_find_the_links(table, rows):
     linked = unit @ unit.T >= 0.9
     np.fill_diagonal(linked, False)
     got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(table, block_rows=16).collect()}
-    assert set(got) == {i for i, _ in rows} | {900, 901, 902, 903, 904, 905}
+    assert set(got) == {i for i, _ in rows} | set(range(900, 909))
     found = np.array([got[i]["n_links"] for i, _ in rows])
     assert (found <= linked.sum(axis=1)).all() and found.sum() >= 0.9 * linked.sum()
-    assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(900, 906))
+    assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903, 905))
+    assert {i: (got[i]["n_links"], got[i]["component_id"]) for i in (904, 906, 907, 908)} == {904: (1, 904), 906: (1, 904), 907: (1, 907), 908: (1, 907)}
+    group = np.arange(len(rows))  # the least vector reachable over links
+    while (least := np.where(linked, group[None, :], group[:, None]).min(axis=1)).tolist() != group.tolist():
+        group = least
+    found = np.array([got[i]["component_id"] for i, _ in rows])
+    assert len(set(group.tolist())) < len(rows) / 2 and (found == group).mean() >= 0.9 and (found >= group).all()
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got.values())
     assert vectors.near_duplicate_vectors(table.where("false")).count() == 0
