@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -60,8 +61,10 @@ def test_a_retried_batch_adds_nothing(spark, scratch):
     totals = spark.createDataFrame([("s", 0, "e", 2.0), ("t", 0, "e", 3.0)], "space_id string, service_period_start_ms long, entity_id string, total_usage double")
     store = os.path.join(scratch, "store")
     for batch_id in (0, 0, 1, 1):
-        US.take_in(totals, store, "checkpoint", batch_id)
-    US.take_in(totals.where("space_id = 't'"), store, "checkpoint", 2)
+        US.take_in(totals, store, "checkpoint", batch_id, space_slices=8)
+    US.take_in(totals.where("space_id = 't'"), store, "checkpoint", 2, space_slices=8)
+    with pytest.raises(ValueError, match="slices"):
+        US.take_in(totals, store, "checkpoint", 3)
     got = read_version(spark, store, table=US.TOTALS)
     assert {r["space_id"]: r["total_usage"] for r in got.collect()} == {"s": 4.0, "t": 9.0}
 
