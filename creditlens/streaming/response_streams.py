@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.operators import responses as R
-from creditlens.streaming.usage_streams import split_source
+from creditlens.session import state_on_disk
+from creditlens.sources.files import read_landing_stream
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("response_id", T.StringType()),
@@ -21,14 +22,7 @@ RESPONSE_SCHEMA = T.StructType([
 
 def read_response_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replies landing as Parquet files under ``source``, with a fixed schema (no inference)."""
-    reader = spark.readStream.schema(RESPONSE_SCHEMA)
-    folder, pattern = split_source(source)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-        source = folder
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return read_landing_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
 def start_ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str, *,
@@ -52,7 +46,8 @@ def start_ingest_stream(spark: SparkSession, source: str, target: str, checkpoin
     w = (rows.writeStream.outputMode("append").format("parquet").option("path", target)
          .option("checkpointLocation", checkpoint).queryName("reply_ingest"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    with state_on_disk(spark):
+        return w.start()
 
 
 def read_ingested_rows(spark: SparkSession, target: str) -> DataFrame:

@@ -166,3 +166,16 @@ def test_reply_ingest_with_dedup_horizon(spark, scratch, sf001):
     got = RS.read_ingested_rows(spark, target)
     want = R.responses_to_rows(replies)
     assert got.count() == want.count() and got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_reply_ingest_reads_a_table_of_many_files(spark, scratch):
+    from creditlens.plans import stream_queries as SQ
+    # Made-up replies, one of which landed twice.
+    replies = spark.range(6).selectExpr(
+        "concat('r', id % 5) response_id", "'s' space_id", "timestamp '2024-03-01' ingested_at", "0L service_period_start_ms",
+        "1L service_period_end_ms", """concat('{"entities":[{"id":"e', id % 5, '"}]}') payload""")
+    replies.repartition(3).write.parquet(T.table_path(scratch, "usage_responses"))
+    got = SQ.ingest_responses_stream(spark, scratch)
+    want = R.responses_to_rows(T.usage_responses(spark, scratch))
+    assert want.count() == 5
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
