@@ -179,3 +179,30 @@ def test_reply_ingest_reads_a_table_of_many_files(spark, scratch):
     want = R.responses_to_rows(T.usage_responses(spark, scratch))
     assert want.count() == 5
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _land_usage_table(spark, folder):
+    """Made-up usage as a table of several files: event 1 is delivered twice, event 2 after its period closed."""
+    rows = spark.sql("""
+      SELECT id event_id, 's' space_id, 'workflow' entity_table, 'e' entity_id, 'u' user_id, ts, received_at, amount, '{}' detail
+      FROM VALUES (1L, timestamp '2024-01-25', timestamp '2024-01-26', 9D), (1L, timestamp '2024-01-25', timestamp '2024-01-25', 1D),
+                  (2L, timestamp '2024-01-26', timestamp '2024-04-01', 2D), (3L, timestamp '2024-03-30', timestamp '2024-03-30', 4D)
+           AS t(id, ts, received_at, amount)""")
+    rows.repartition(3, "received_at").write.parquet(T.table_path(folder, "usage_events"))
+
+
+def test_dedup_reads_a_table_of_many_files(spark, scratch):
+    from creditlens.plans import stream_queries as SQ
+    _land_usage_table(spark, scratch)
+    assert sorted((r["event_id"], r["amount"]) for r in SQ.stream_dedup_usage(spark, scratch).collect()) == [(1, 1.0), (2, 2.0), (3, 4.0)]
+    assert sorted(r["total_usage"] for r in SQ.stream_usage_totals(spark, scratch).collect()) == [3.0, 4.0]
+    assert sorted(r["total_usage"] for r in SQ.stream_top_entities(spark, scratch).collect()) == [3.0, 4.0]
+
+
+def test_event_ids_are_kept_on_disk(spark, scratch):
+    _land_usage_table(spark, scratch)
+    ckpt = os.path.join(scratch, "ckpt")
+    _run(US.start_dedup_stream, spark, T.table_path(scratch, "usage_events"), os.path.join(scratch, "out"), ckpt)
+    with open(os.path.join(ckpt, "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
