@@ -206,3 +206,9 @@ def test_event_ids_are_kept_on_disk(spark, scratch):
     with open(os.path.join(ckpt, "offsets", "0")) as f:
         assert "RocksDBStateStoreProvider" in f.read()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_late_usage_reads_a_table_of_many_files(spark, scratch):
+    from creditlens.plans import stream_queries as SQ
+    _land_usage_table(spark, scratch)
+    assert [(r["event_id"], r["amount"]) for r in SQ.stream_late_usage(spark, scratch).collect()] == [(2, 2.0)]
