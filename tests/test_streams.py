@@ -212,3 +212,10 @@ def test_late_usage_reads_a_table_of_many_files(spark, scratch):
     from creditlens.plans import stream_queries as SQ
     _land_usage_table(spark, scratch)
     assert [(r["event_id"], r["amount"]) for r in SQ.stream_late_usage(spark, scratch).collect()] == [(2, 2.0)]
+
+
+def test_period_close_reads_a_table_of_many_files(spark, scratch):
+    from creditlens.plans import stream_queries as SQ
+    _land_usage_table(spark, scratch)
+    closed = SQ.stream_period_close(spark, scratch).collect()
+    assert [(r["space_id"], r["total_usage"], r["event_count"]) for r in closed] == [("s", 1.0, 1)]
